@@ -50,10 +50,20 @@ def events_with_venues(events: DataFrame, venues: DataFrame, keep_answers: bool
     With ``keep_answers`` the event's RSVP array is kept as ``rsvps`` for the answer-level
     models, which then need no join back to the events.
     """
-    v = venues.select(
+    v = venue_side(venues)
+    joined = events.join(v, events["venue_id"] == v["v_venue_id"], "left")
+    return project_events_with_venues(joined, keep_answers)
+
+
+def venue_side(venues: DataFrame) -> DataFrame:
+    """Staged venue columns renamed for the event join."""
+    return venues.select(
         F.col("venue_id").alias("v_venue_id"), F.col("venue_name"), F.col("city").alias("venue_city"),
         F.col("country").alias("venue_country"), F.col("lat").alias("venue_lat"), F.col("lon").alias("venue_lon"))
-    joined = events.join(v, events["venue_id"] == v["v_venue_id"], "left")
+
+
+def project_events_with_venues(joined: DataFrame, keep_answers: bool = False, extra: tuple = ()) -> DataFrame:
+    """The enriched event columns from staged events joined to ``venue_side`` columns."""
     cols = [
         F.col("event_id").alias("event_sk"),
         surrogate_key(F.col("v_venue_id")).alias("venue_sk"),
@@ -64,6 +74,7 @@ def events_with_venues(events: DataFrame, venues: DataFrame, keep_answers: bool
         *value_flags("event_status", STATUS_FLAGS),
         F.col("v_venue_id").alias("venue_id"),
         "venue_name", "venue_city", "venue_country", "venue_lat", "venue_lon",
+        *extra,
     ]
     if keep_answers:
         joined = joined.withColumn("_ordered_answers", ordered_answers("rsvps"))
@@ -98,9 +109,9 @@ def first_answer_per_user(ordered: str) -> Column:
     return F.filter(arr, lambda x, i: (i == 0) | ~arr[i - 1]["user_id"].eqNullSafe(x["user_id"]))
 
 
-def event_answers(events: DataFrame) -> DataFrame:
+def event_answers(events: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per (event, user) latest answer, with the event's attributes; built from
-    ``events_with_venues(..., keep_answers=True)``."""
+    ``events_with_venues(..., keep_answers=True)``. ``extra`` columns are carried along."""
     flat = events.select("*", F.explode("answers").alias("a")).drop("answers")
     user_id = F.col("a.user_id").cast("string")
     return flat.select(
@@ -114,6 +125,7 @@ def event_answers(events: DataFrame) -> DataFrame:
         F.col("a.guests").alias("guests"),
         F.lit(1).alias("rsvp_version_number"),
         *value_flags("response", RESPONSE_FLAGS),
+        *extra,
     )
 
 
@@ -139,17 +151,23 @@ def int_user_memberships_with_groups(memberships: DataFrame, users: DataFrame, g
                      F.col("country").alias("user_country"), F.col("hometown").alias("user_hometown"))
     g = groups.select(F.col("group_id").alias("g_group_id"), "group_name", F.col("city").alias("group_city"),
                       F.col("created_at").alias("group_created_at"))
-    m = memberships
-    joined = (m.join(u, m["user_id"] == u["u_user_id"], "left")
-               .join(g, m["group_id"] == g["g_group_id"], "left"))
+    joined = (memberships.join(u, memberships["user_id"] == u["u_user_id"], "left")
+              .join(g, memberships["group_id"] == g["g_group_id"], "left"))
+    return membership_columns(joined, settings)
+
+
+def membership_columns(joined: DataFrame, settings: Settings) -> DataFrame:
+    """The enriched membership columns from memberships joined to member columns
+    (``u_user_id``, ``user_city``, ``user_country``, ``user_hometown``) and group columns
+    (``g_group_id``, ``group_name``, ``group_city``, ``group_created_at``)."""
     days = elapsed("DAY", "group_created_at", "joined_at")
     return joined.select(
-        surrogate_key(m["user_id"], m["group_id"]).alias("membership_sk"),
-        surrogate_key(m["user_id"]).alias("user_sk"),
-        surrogate_key(m["group_id"]).alias("group_sk"),
+        surrogate_key(F.col("user_id"), F.col("group_id")).alias("membership_sk"),
+        surrogate_key(F.col("user_id")).alias("user_sk"),
+        surrogate_key(F.col("group_id")).alias("group_sk"),
         F.col("u_user_id").alias("user_id"), "user_city", "user_country", "user_hometown",
         F.col("g_group_id").alias("group_id"), "group_name", "group_city", "group_created_at",
-        m["joined_at"].alias("joined_at"),
+        "joined_at",
         F.lit(1).alias("membership_version_number"),
         days.alias("days_from_group_creation_to_join"),
         F.coalesce(days <= settings.early_adopter_days, F.lit(False)).alias("is_early_adopter"),

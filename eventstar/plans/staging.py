@@ -31,6 +31,14 @@ def _identity_text(name: str) -> F.Column:
     return F.date_format(c, TEXT_TIMESTAMP) if name == "event_start_time" else c
 
 
+EVENT_ORDER_REST = ["event_duration_seconds", "rsvp_limit", "venue_id", "event_status", "rsvps"]
+
+
+def identity_columns() -> list[F.Column]:
+    """The four columns rows are numbered within."""
+    return [F.col(name) for name, _ in EVENT_IDENTITY]
+
+
 def stg_events(raw: DataFrame) -> DataFrame:
     """Every delivered event row with a synthetic ``event_id``, a cleaned description and a
     partition date.
@@ -40,18 +48,21 @@ def stg_events(raw: DataFrame) -> DataFrame:
     order of creation time, load time and then the remaining columns (NULLs first). Exact
     copies therefore get separate ids, and editing any of the four fields gives a new id.
     """
-    identity = [F.col(name) for name, _ in EVENT_IDENTITY]
     order = [F.col("event_created_at").asc_nulls_first(), F.col("ingested_at").asc_nulls_first(),
-             *ascending_nulls_first(["event_duration_seconds", "rsvp_limit", "venue_id", "event_status", "rsvps"])]
-    numbered = number_duplicates(raw, identity, order)
+             *ascending_nulls_first(EVENT_ORDER_REST)]
+    return identify_events(number_duplicates(raw, identity_columns(), order)).select(*STG_EVENT_COLUMNS)
+
+
+def identify_events(numbered: DataFrame) -> DataFrame:
+    """Add ``event_id`` (from the identity fields and ``rn``), the cleaned description and the
+    partition date to numbered raw event rows; other columns are kept."""
     key_fields = [F.coalesce(_identity_text(name), F.lit(null_text)) for name, null_text in EVENT_IDENTITY]
     event_id = surrogate_key(*key_fields, F.col("rn"))
     return (numbered
             .withColumn("event_description_clean", clean_description("event_description"))
             .withColumn("event_id", event_id)
             .withColumn("event_id_clean", F.col("event_id"))
-            .withColumn("event_partition_date", F.to_date("event_start_time"))
-            .select(*STG_EVENT_COLUMNS))
+            .withColumn("event_partition_date", F.to_date("event_start_time")))
 
 
 def stg_event_rsvps(events: DataFrame) -> DataFrame:
