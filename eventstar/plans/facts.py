@@ -46,17 +46,53 @@ def fact_event_attendance(events_with_answers: DataFrame) -> DataFrame:
     )
 
 
+def fact_event_attendance_from_rows(dim_events: DataFrame, event_rsvps: DataFrame) -> DataFrame:
+    """fact_event_attendance from stored int_event_rsvps rows: aggregate per event, then
+    left-join so events without answers keep zeros. Used where the enriched tables are
+    stored (incremental runs), since their rows may differ from the events' arrays."""
+    counts = event_rsvps.groupBy("event_sk").agg(
+        F.count(F.lit(1)).alias("total_responses"),
+        F.count(F.when(F.col("response") == "yes", F.lit(1))).alias("attending_count"),
+        F.count(F.when(F.col("response") == "no", F.lit(1))).alias("not_attending_count"),
+        F.count(F.when(F.col("response") == "waitlist", F.lit(1))).alias("waitlist_count"),
+        F.sum("guests").alias("total_guests"),
+        F.count_distinct("user_id").alias("unique_respondents"),
+    )
+    joined = dim_events.select("event_sk", "event_start_date_id", "rsvp_limit").join(counts, "event_sk", "left")
+    zero = F.lit(0).cast("long")
+    filled = joined.select(
+        "event_sk", F.col("event_start_date_id").alias("attendance_date_id"), "rsvp_limit",
+        *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in
+          ("total_responses", "attending_count", "not_attending_count", "waitlist_count", "total_guests",
+           "unique_respondents")])
+    expected = F.col("attending_count") + F.col("total_guests")
+    return filled.select(
+        "event_sk", "attendance_date_id", "total_responses", "attending_count", "not_attending_count",
+        "waitlist_count", "total_guests", "unique_respondents", expected.alias("total_expected_attendance"),
+        guarded_percent(expected, F.col("rsvp_limit")).alias("percent_capacity_filled"))
+
+
+def fact_rsvps_from_rows(event_rsvps: DataFrame, events_with_venues: DataFrame, dim_users: DataFrame,
+                         settings: Settings | None = None) -> DataFrame:
+    """fact_rsvps from stored int_event_rsvps and int_events_with_venues rows."""
+    ev = events_with_venues.select("event_id", "venue_sk", F.col("is_past"), F.col("is_upcoming"),
+                                   F.col("is_cancelled"))
+    answers = (event_rsvps.join(dim_users.select("user_sk"), "user_sk", "left_semi")
+               .join(ev, "event_id", "inner"))
+    return fact_rsvps(answers, None, settings)
+
+
 def membership_user_ids(memberships: DataFrame) -> DataFrame:
     """Ids of members that have a membership: exactly the users of the member dimension."""
     return memberships.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
-def fact_rsvps(answers: DataFrame, member_ids: DataFrame, settings: Settings | None = None) -> DataFrame:
+def fact_rsvps(answers: DataFrame, member_ids: DataFrame | None, settings: Settings | None = None) -> DataFrame:
     """Each latest RSVP by a member with a membership, with its lead time to the event,
     timing band and attendance. RSVPs of users without memberships are left out (they
     still count in fact_event_attendance)."""
     s = settings or Settings()
-    kept = answers.join(member_ids, "user_id", "left_semi")
+    kept = answers.join(member_ids, "user_id", "left_semi") if member_ids is not None else answers
     minutes, hours, days = lead_time("rsvp_last_modified_at", "event_start_time")
     whole_days = elapsed("DAY", "rsvp_last_modified_at", "event_start_time")
     rsvp_date = F.to_date("rsvp_last_modified_at")

@@ -65,10 +65,10 @@ def identify_events(numbered: DataFrame) -> DataFrame:
             .withColumn("event_partition_date", F.to_date("event_start_time")))
 
 
-def stg_event_rsvps(events: DataFrame) -> DataFrame:
+def stg_event_rsvps(events: DataFrame, extra: tuple = ()) -> DataFrame:
     """One row per element of each event's RSVP array (repeated answers kept); NULL or
-    empty arrays give none."""
-    flat = events.select("event_id", "event_id_clean", "event_created_at", F.explode("rsvps").alias("r"))
+    empty arrays give none. ``extra`` event columns are carried along (for storage)."""
+    flat = events.select("event_id", "event_id_clean", "event_created_at", *extra, F.explode("rsvps").alias("r"))
     user_id = F.col("r.user_id").cast("string")
     return flat.select(
         "event_id", "event_id_clean",
@@ -78,6 +78,7 @@ def stg_event_rsvps(events: DataFrame) -> DataFrame:
         F.col("r.guests").alias("rsvp_guests"),
         surrogate_key(F.col("event_id"), user_id).alias("user_event_key"),
         "event_created_at",
+        *extra,
     )
 
 
