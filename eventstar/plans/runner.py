@@ -223,24 +223,26 @@ DRIFT_KEYS = {
 
 def table_drift(name: str, full: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """Row counts, keys missing from and extra in the incremental table, and full-refresh
-    rows whose key is present but whose other columns differ (NULL equals NULL)."""
+    rows whose key is present but whose other columns differ (NULL equals NULL).
+
+    Both tables are reduced to (key, digest of the other columns) and tagged; two grouped
+    passes (per key and digest, then per key) give every measure without joins."""
     others = [c for c in full.columns if c != key]
     digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in others])))
-    f = full.select(F.col(key).alias("k"), digest.alias("h"))
-    i = loaded.select(F.col(key).alias("k"), digest.alias("h"))
-    fk, ik = f.select("k").distinct(), i.select("k").distinct()
-    same_key = [F.col("a.k").eqNullSafe(F.col("b.k"))]
-    missing = fk.alias("a").join(ik.alias("b"), same_key, "left_anti")
-    extra = ik.alias("a").join(fk.alias("b"), same_key, "left_anti")
-    unmatched = f.alias("a").join(i.alias("b"), same_key + [F.col("a.h") == F.col("b.h")], "left_anti")
-    stale = unmatched.alias("a").join(ik.alias("b"), same_key, "left_semi")
-    def count(df: DataFrame) -> Column:
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    return (f.agg(F.count(F.lit(1)).alias("full_rows"))
-            .select(F.lit(name).alias("table_name"), "full_rows",
-                    count(i).alias("incremental_rows"), count(missing).alias("missing_keys"),
-                    count(extra).alias("extra_keys"), count(stale).alias("stale_rows")))
+    tagged = (full.select(F.col(key).alias("k"), digest.alias("h"), F.lit(1).alias("f"), F.lit(0).alias("i"))
+              .unionByName(loaded.select(F.col(key).alias("k"), digest.alias("h"), F.lit(0).alias("f"),
+                                         F.lit(1).alias("i"))))
+    per_row = tagged.groupBy("k", "h").agg(F.sum("f").alias("f"), F.sum("i").alias("i"))
+    per_key = per_row.groupBy("k").agg(F.sum("f").alias("f"), F.sum("i").alias("i"),
+                                       F.sum(F.when(F.col("i") == 0, F.col("f"))).alias("unmatched"))
+    return per_key.agg(
+        F.coalesce(F.sum("f"), F.lit(0)).cast("long").alias("full_rows"),
+        F.coalesce(F.sum("i"), F.lit(0)).cast("long").alias("incremental_rows"),
+        F.count(F.when((F.col("f") > 0) & (F.col("i") == 0), F.lit(1))).alias("missing_keys"),
+        F.count(F.when((F.col("i") > 0) & (F.col("f") == 0), F.lit(1))).alias("extra_keys"),
+        F.coalesce(F.sum(F.when(F.col("i") > 0, F.col("unmatched"))), F.lit(0)).cast("long").alias("stale_rows"),
+    ).select(F.lit(name).alias("table_name"), "full_rows", "incremental_rows", "missing_keys", "extra_keys",
+             "stale_rows")
 
 
 def drift_report(sources: Sources, settings: Settings | None = None) -> DataFrame:
