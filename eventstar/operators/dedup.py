@@ -1,4 +1,4 @@
-"""Version selection: latest row per key, and numbering of duplicates."""
+"""Version selection and numbering of duplicates, safe against hot keys and mass copies."""
 
 from __future__ import annotations
 
@@ -6,22 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def _descending_key(df: DataFrame, name: str) -> list[Column]:
-    """Struct fields that make ``min`` pick the greatest non-NULL value of ``name`` first."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.TimestampType):
-        neg = -F.unix_micros(c)
-    elif isinstance(dtype, T.DateType):
-        neg = -F.unix_date(c)
-    elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
-        neg = -c
-    else:
-        raise TypeError(f"latest_per_key needs a numeric or time column, got {name}: {dtype}")
-    return [c.isNull().alias("_latest_is_null"), neg.alias("_latest_neg")]
+COPIES = "_copies"
+# A row repeated more often than this is expanded by several tasks, not one.
+COPIES_PER_TASK = 1_000_000
 
 
 def latest_per_key(
@@ -33,32 +21,59 @@ def latest_per_key(
     """Keep one row per key: the greatest ``latest`` (NULLs last); ties go to the
     ``tiebreak`` columns ascending with NULLs first (default: every other column).
 
-    Written as a grouped ``min`` over a struct rather than a window, so Spark
-    combines map-side before the shuffle and a hot key never has to be sorted in
-    one task. A NULL key forms its own group, as in a window partition.
+    A ``row_number`` window with a limit of one: Spark applies the limit inside each
+    map task before the shuffle (a partial window-group limit), so a key holding a large
+    share of all rows ships at most one row per task, and columns nobody reads are
+    pruned from the scan. A NULL key forms its own group.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != latest]
     order = list(tiebreak) if tiebreak is not None else rest
-    payload = [c for c in rest if c not in order]
-    pick = F.min(F.struct(*_descending_key(df, latest), *[F.col(c) for c in order], F.col(latest).alias("_latest"),
-                          *[F.col(c) for c in payload])).alias("_pick")
-    picked = df.groupBy(*keys).agg(pick)
-    fields = {c: F.col(f"_pick.{c}") for c in rest}
-    fields[latest] = F.col("_pick._latest")
-    return picked.select(*[F.col(c) if c in keys else fields[c].alias(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(F.col(latest).desc_nulls_last(), *ascending_nulls_first(order))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_delivery(df: DataFrame, keys: Sequence[str], loaded_at: str = "ingested_at") -> DataFrame:
     """Latest delivered version per key, for sources whose rows sharing (key, load) are copies."""
-    return latest_per_key(df, keys, loaded_at)
-
-
-def number_duplicates(df: DataFrame, partition: Sequence[Column | str], order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Number rows that share ``partition`` from 1 in ``order``; every row is kept."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    return latest_per_key(df, keys, loaded_at, tiebreak=[])
 
 
 def ascending_nulls_first(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row with its number of copies (``_copies``). A grouped count
+    over all columns combines map-side, so mass copies never meet in one task."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame, first: str, name: str = "rn", per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Turn each collapsed row back into its copies, numbered ``first``, ``first`` + 1, ...
+
+    Rows with more than ``per_task`` copies are first cut into chunks that are spread
+    over the cluster, so the copies of one row are generated by many tasks."""
+    payload = [c for c in df.columns if c not in (COPIES, first)]
+    few = df.where(F.col(COPIES) <= per_task)
+    many = df.where(F.col(COPIES) > per_task)
+    few_out = few.select(*payload, F.explode(F.sequence(F.col(first), F.col(first) + F.col(COPIES) - 1)).alias(name))
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(COPIES) - 1) / per_task).cast("long")))
+    chunks = many.select("*", chunk.alias("_chunk")).repartition("_chunk", *[F.col(c) for c in [first]])
+    lo = F.col(first) + F.col("_chunk") * per_task
+    hi = F.least(lo + per_task - 1, F.col(first) + F.col(COPIES) - 1)
+    many_out = chunks.select(*payload, F.explode(F.sequence(lo, hi)).alias(name))
+    return few_out.unionByName(many_out)
+
+
+def number_duplicates(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
+    """Number rows that share ``partition`` from 1 in ``order``; every row is kept.
+
+    ``order`` must cover every column (so rows tie only if they are exact copies).
+    Copies are collapsed first and numbered as a block, so the window only ever sorts
+    distinct rows of a group; their count is bounded by how often one record is
+    re-delivered, not by how often it is copied.
+    """
+    collapsed = collapse_copies(df)
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = collapsed.withColumn("_first", F.sum(COPIES).over(w) - F.col(COPIES) + 1)
+    return expand_copies(numbered, "_first", name)

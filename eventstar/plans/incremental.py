@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import epoch_to_timestamp
 from ..functions.keys import surrogate_key
 from ..operators.asof import as_of, max_before_each_load, versions_valid_until
-from ..operators.dedup import ascending_nulls_first
+from ..operators.dedup import COPIES, ascending_nulls_first, collapse_copies, expand_copies
 from ..operators.watermark import FLOOR
 from ..settings import Settings
 from . import enriched, raw, staging
@@ -64,18 +64,21 @@ def loaded_events(events_raw: DataFrame, first: Column) -> DataFrame:
     """
     rows = raw.raw_events(events_raw)
     prior = max_before_each_load(rows, "ingested_at", "event_created_at")
-    group = staging.identity_columns()
+    group = [name for name, _ in staging.EVENT_IDENTITY]
+    # Exact copies are collapsed and numbered as a block (see number_duplicates).
+    copies = F.col(COPIES)
+    collapsed = collapse_copies(rows)
     upto_load = Window.partitionBy(*group).orderBy("ingested_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same_load = Window.partitionBy(*group, "ingested_at")
     in_load = same_load.orderBy(F.col("event_created_at").asc_nulls_first(),
-                                *ascending_nulls_first(staging.EVENT_ORDER_REST))
-    numbered = (rows
-                .withColumn("rn", F.count(F.lit(1)).over(upto_load) - F.count(F.lit(1)).over(same_load)
-                            + F.row_number().over(in_load))
+                                *ascending_nulls_first(staging.EVENT_ORDER_REST)).rowsBetween(
+                                    Window.unboundedPreceding, Window.currentRow)
+    earlier = F.sum(copies).over(upto_load) - F.sum(copies).over(same_load)
+    numbered = (collapsed.withColumn("_first", earlier + F.sum(copies).over(in_load) - copies + 1)
                 .join(prior, "ingested_at", "left"))
     loads = (_first_load_of(rows) == first) & (
         (F.col("ingested_at") == first) | (F.col("event_created_at") > F.col("prior_max")))
-    kept = numbered.where(loads)
+    kept = expand_copies(numbered.where(loads).drop("prior_max"), "_first", "rn")
     return (staging.identify_events(kept)
             .select(*staging.STG_EVENT_COLUMNS, F.col("ingested_at").alias(LOADED_AT)))
 
@@ -98,10 +101,11 @@ def loaded_groups(groups_raw: DataFrame, first: Column) -> DataFrame:
     came in run 1 or beat every creation time delivered before. ``loaded_at`` is that load."""
     rows = raw.raw_groups(groups_raw)
     prior = max_before_each_load(rows, "ingested_at", "created_at")
+    # copies of a delivery collapse map-side first; a group then has one row per load
+    deliveries = rows.dropDuplicates(["group_id", "ingested_at"])
     first_seen = Window.partitionBy("group_id")
-    arrivals = (rows.withColumn("_first_seen", F.min("ingested_at").over(first_seen))
+    arrivals = (deliveries.withColumn("_first_seen", F.min("ingested_at").over(first_seen))
                 .where(F.col("ingested_at") == F.col("_first_seen"))
-                .dropDuplicates(["group_id", "ingested_at"])
                 .join(prior, "ingested_at", "left"))
     loads = (_first_load_of(rows) == first) & (
         (F.col("ingested_at") == first) | (F.col("created_at") > F.col("prior_max")))

@@ -124,6 +124,22 @@ def unique_failures(df: DataFrame, model: str, column: str) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).alias("n")).select(*_row(model, column, "unique", F.col("n")))
 
 
+def unique_failures_stacked(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
+    """``unique_failures`` for several columns of one table with a single shuffle: each
+    row contributes one (column, value) pair per checked column."""
+    if len(columns) == 1:
+        return unique_failures(df, model, columns[0])
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))
+    per_value = (df.select(pairs.alias("p")).select("p.c", "p.v").where(F.col("v").isNotNull())
+                 .groupBy("c", "v").count())
+    per_column = per_value.groupBy("c").agg(F.count(F.when(F.col("count") > 1, F.lit(1))).alias("n"))
+    # every checked column gets a row, also when it holds no value at all
+    counts = F.map_from_entries(F.collect_list(F.struct("c", "n")))
+    collected = per_column.agg(counts.alias("m"))
+    rows = F.array(*[F.struct(*_row(model, c, "unique", F.coalesce(F.col("m")[c], F.lit(0)))) for c in columns])
+    return collected.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def unique_combination_failures(df: DataFrame, model: str, columns: str) -> DataFrame:
     """Combinations of the comma-separated columns held by more than one row."""
     cols = columns.split(",")
@@ -151,10 +167,14 @@ def run_checks(table: Callable[[str], DataFrame], checks: Sequence[Check]) -> Da
             null_cols.setdefault(c.model, []).append(c.column)
     for model, cols in null_cols.items():
         parts.append(not_null_failures(table(model), model, cols))
+    unique_cols: dict[str, list[str]] = {}
     for c in checks:
         if c.kind == "unique":
-            parts.append(unique_failures(table(c.model), c.model, c.column))
-        elif c.kind == "unique_combination":
+            unique_cols.setdefault(c.model, []).append(c.column)
+    for model, cols in unique_cols.items():
+        parts.append(unique_failures_stacked(table(model), model, cols))
+    for c in checks:
+        if c.kind == "unique_combination":
             parts.append(unique_combination_failures(table(c.model), c.model, c.column))
         elif c.kind == "relationships":
             parts.append(relationship_failures(table(c.model), c.model, c.column, table(c.parent), c.parent_column))

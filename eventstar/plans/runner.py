@@ -45,12 +45,13 @@ def storage_frame(name: str, df: DataFrame, build: Build | None = None) -> tuple
 def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build: Build | None = None) -> DataFrame:
     """Write one model and return it read back, without storage-only columns.
 
-    Rows are sorted by the partition column within each task instead of being
-    shuffled into one task per partition, so a busy month is still written by many
-    tasks, each producing one file per month it holds."""
+    Partitioned tables are rebalanced on the partition column first: adaptive execution
+    then merges small months into one task and splits a large month over several
+    (targeting ``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so files stay
+    near that size whether a month holds a megabyte or a terabyte."""
     stored, parts = storage_frame(name, df, build)
     if parts:
-        stored = stored.sortWithinPartitions(*parts)
+        stored = stored.hint("rebalance", *parts)
     overwrite_table(stored, path, parts)
     back = spark.read.parquet(path)
     return back.select(*df.columns)

@@ -34,11 +34,6 @@ def _identity_text(name: str) -> F.Column:
 EVENT_ORDER_REST = ["event_duration_seconds", "rsvp_limit", "venue_id", "event_status", "rsvps"]
 
 
-def identity_columns() -> list[F.Column]:
-    """The four columns rows are numbered within."""
-    return [F.col(name) for name, _ in EVENT_IDENTITY]
-
-
 def stg_events(raw: DataFrame) -> DataFrame:
     """Every delivered event row with a synthetic ``event_id``, a cleaned description and a
     partition date.
@@ -50,7 +45,8 @@ def stg_events(raw: DataFrame) -> DataFrame:
     """
     order = [F.col("event_created_at").asc_nulls_first(), F.col("ingested_at").asc_nulls_first(),
              *ascending_nulls_first(EVENT_ORDER_REST)]
-    return identify_events(number_duplicates(raw, identity_columns(), order)).select(*STG_EVENT_COLUMNS)
+    identity = [name for name, _ in EVENT_IDENTITY]
+    return identify_events(number_duplicates(raw, identity, order)).select(*STG_EVENT_COLUMNS)
 
 
 def identify_events(numbered: DataFrame) -> DataFrame:

@@ -30,8 +30,9 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
-    """Lay a table out by partition columns, clustering rows of a partition into few files."""
-    df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    """Lay a table out by partition columns. The rebalance hint lets adaptive execution
+    put a small partition in one file and split a large one into several."""
+    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class EventTableStream:
                 in_months = in_months | F.col(MONTH).isNull()
             affected = received.where(in_months).drop(MONTH, BATCH)
             table = staging.stg_events(affected).withColumn(MONTH, F.trunc("event_start_time", "month"))
-            (table.sortWithinPartitions(MONTH).write.mode("overwrite")
+            (table.hint("rebalance", MONTH).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.table_path))
         if self.stop_after is not None and batch_id >= self.stop_after:
             raise StopAfterBatch(f"stopped after micro-batch {batch_id}")
