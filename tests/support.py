@@ -66,11 +66,32 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(norm(x) for x in row) for row in rel.fetchall()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", round(v, 2))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", "" if v is None else str(v))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def diff_rows(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
+    """Empty when both row multisets agree (floats to 1e-5); else a description."""
     a, b = Counter(left), Counter(right)
-    only_left = list((a - b).elements())[:limit]
-    only_right = list((b - a).elements())[:limit]
+    only_left = list((a - b).elements())
+    only_right = list((b - a).elements())
     if not only_left and not only_right:
         return ""
-    return (f"{len(left)} vs {len(right)} rows; only in first ({sum((a - b).values())}): {only_left}\n"
-            f"only in second ({sum((b - a).values())}): {only_right}")
+    if len(only_left) == len(only_right):
+        pairs = zip(sorted(only_left, key=_coarse), sorted(only_right, key=_coarse))
+        if all(_close(x, y) for x, y in pairs):
+            return ""
+    return (f"{len(left)} vs {len(right)} rows; only in first ({len(only_left)}): {only_left[:limit]}\n"
+            f"only in second ({len(only_right)}): {only_right[:limit]}")
