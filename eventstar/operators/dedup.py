@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES = "_copies"
-# A row repeated more often than this is expanded by several tasks, not one.
-COPIES_PER_TASK = 1_000_000
 
 
 def latest_per_key(
@@ -48,21 +46,15 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def expand_copies(df: DataFrame, first: str, name: str = "rn", per_task: int = COPIES_PER_TASK) -> DataFrame:
+def expand_copies(df: DataFrame, first: str, name: str = "rn") -> DataFrame:
     """Turn each collapsed row back into its copies, numbered ``first``, ``first`` + 1, ...
 
-    Rows with more than ``per_task`` copies are first cut into chunks that are spread
-    over the cluster, so the copies of one row are generated by many tasks."""
+    A narrow step: the copies are generated where the collapsed row lives, streaming
+    (memory does not grow with the count), and the next shuffle or rebalanced write
+    spreads them. What a mass of copies must never do, meet in one sort or one shuffle
+    partition, has already been avoided by collapsing them map-side."""
     payload = [c for c in df.columns if c not in (COPIES, first)]
-    few = df.where(F.col(COPIES) <= per_task)
-    many = df.where(F.col(COPIES) > per_task)
-    few_out = few.select(*payload, F.explode(F.sequence(F.col(first), F.col(first) + F.col(COPIES) - 1)).alias(name))
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(COPIES) - 1) / per_task).cast("long")))
-    chunks = many.select("*", chunk.alias("_chunk")).repartition("_chunk", *[F.col(c) for c in [first]])
-    lo = F.col(first) + F.col("_chunk") * per_task
-    hi = F.least(lo + per_task - 1, F.col(first) + F.col(COPIES) - 1)
-    many_out = chunks.select(*payload, F.explode(F.sequence(lo, hi)).alias(name))
-    return few_out.unionByName(many_out)
+    return df.select(*payload, F.explode(F.sequence(F.col(first), F.col(first) + F.col(COPIES) - 1)).alias(name))
 
 
 def number_duplicates(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:

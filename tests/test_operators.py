@@ -14,7 +14,7 @@ def test_numbering_with_mass_copies_matches_plain_row_number(spark):
     from pyspark.sql import Window
     w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = collapsed.withColumn("_first", F.sum(dedup.COPIES).over(w) - F.col(dedup.COPIES) + 1)
-    out = dedup.expand_copies(numbered, "_first", "rn", per_task=4)
+    out = dedup.expand_copies(numbered, "_first", "rn")
     got = sorted((r["g"] or "", r["v"], r["rn"]) for r in out.collect())
     expected = sorted([("a", 0, i) for i in range(1, 4)] + [("a", 1, i) for i in range(4, 29)]
                       + [("b", 5, 1), ("b", 5, 2), ("", 1, 1)])
