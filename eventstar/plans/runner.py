@@ -90,53 +90,108 @@ KEYED = {
 }
 
 
-def replayed_tables(sources: Sources, settings: Settings | None = None) -> dict[str, DataFrame]:
-    """The nine keyed tables after every run over the sources' loads (one shared schedule)."""
+def replayed_tables(sources: Sources, settings: Settings | None = None,
+                    names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The keyed tables after every run over the sources' loads (one shared schedule;
+    pass empty frames for sources the schedule does not read)."""
     s = sources
     first = incremental.first_load(s.events, s.groups, s.users, s.venues)
-    return {
-        "stg_events": incremental.incremental_stg_events(s.events, first),
-        "stg_event_rsvps": incremental.incremental_stg_event_rsvps(s.events, first),
-        "stg_groups": incremental.incremental_stg_groups(s.groups, first),
-        "stg_users": incremental.upsert_stg_users(s.users),
-        "stg_memberships": incremental.incremental_stg_memberships(s.users, first),
-        "stg_venues": incremental.upsert_stg_venues(s.venues),
-        "int_events_with_venues": incremental.incremental_int_events_with_venues(s.events, s.venues, first),
-        "int_event_rsvps": incremental.incremental_int_event_rsvps(s.events, s.venues, s.users, first),
-        "int_user_memberships_with_groups": incremental.incremental_int_user_memberships(s.users, s.groups, first,
-                                                                                         settings),
+    make = {
+        "stg_events": lambda: incremental.incremental_stg_events(s.events, first),
+        "stg_event_rsvps": lambda: incremental.incremental_stg_event_rsvps(s.events, first),
+        "stg_groups": lambda: incremental.incremental_stg_groups(s.groups, first),
+        "stg_users": lambda: incremental.upsert_stg_users(s.users),
+        "stg_memberships": lambda: incremental.incremental_stg_memberships(s.users, first),
+        "stg_venues": lambda: incremental.upsert_stg_venues(s.venues),
+        "int_events_with_venues": lambda: incremental.incremental_int_events_with_venues(s.events, s.venues, first),
+        "int_event_rsvps": lambda: incremental.incremental_int_event_rsvps(s.events, s.venues, s.users, first),
+        "int_user_memberships_with_groups": lambda: incremental.incremental_int_user_memberships(
+            s.users, s.groups, first, settings),
     }
+    return {name: make[name]() for name in (names or list(KEYED))}
+
+
+# Keyed tables each table's run reads, in dependency order.
+NEEDS = {
+    "stg_events": ["stg_events"],
+    "stg_event_rsvps": ["stg_events", "stg_event_rsvps"],
+    "stg_groups": ["stg_groups"],
+    "stg_users": ["stg_users"],
+    "stg_memberships": ["stg_memberships"],
+    "stg_venues": ["stg_venues"],
+    "int_events_with_venues": ["stg_events", "stg_venues", "int_events_with_venues"],
+    "int_event_rsvps": ["stg_events", "stg_event_rsvps", "stg_users", "stg_venues", "int_events_with_venues",
+                        "int_event_rsvps"],
+    "int_user_memberships_with_groups": ["stg_groups", "stg_users", "stg_memberships",
+                                         "int_user_memberships_with_groups"],
+}
+
+# Keyed event tables are partitioned by the month of the event start (storage only).
+MONTH_PARTITIONED = {"stg_events", "int_events_with_venues", "int_event_rsvps"}
+
+
+def keyed_tables(spark: SparkSession, root: str, names) -> dict[str, KeyedTable]:
+    return {name: KeyedTable(spark, f"{root}/{name}", KEYED[name],
+                             (MONTH, _start_month()) if name in MONTH_PARTITIONED else None)
+            for name in names}
+
+
+def incremental_table(spark: SparkSession, sources: Sources, root: str, name: str,
+                      settings: Settings | None = None) -> DataFrame:
+    """One keyed table after the last run of the schedule given by ``sources``.
+
+    The tables it depends on are laid down as the earlier runs left them (replayed in
+    closed form), and the newest load is applied with watermark filters and merges on
+    the stored tables. With a single load, that load is run 1 and builds the table."""
+    s = sources
+    loads = reduce(DataFrame.unionByName, [x.select("ingested_at") for x in (s.events, s.groups, s.users, s.venues)])
+    needed = NEEDS[name]
+    tables = keyed_tables(spark, root, needed)
+    if loads.distinct().limit(2).count() < 2:
+        return tables[name].replace(replayed_tables(s, settings, [name])[name])
+    last = loads.agg(F.max("ingested_at")).scalar()
+    before = Sources(*(x.where(F.col("ingested_at") < last) for x in (s.events, s.groups, s.users, s.venues)))
+    previous = replayed_tables(before, settings, needed)
+    for n in needed:
+        tables[n].replace(previous[n])
+    return apply_run(spark, tables, s, settings)[name]
 
 
 def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources,
               settings: Settings | None = None) -> dict[str, DataFrame]:
-    """One scheduled run with real merges: each keyed table takes the rows newer than its
-    own high-water mark (or every row, for members and venues) and upserts them, in
-    dependency order. ``seen`` are the sources as this run sees them."""
+    """One scheduled run with real merges: each keyed table in ``tables`` takes the rows
+    newer than its own high-water mark (or every row, for members and venues) and upserts
+    them, in dependency order. ``seen`` are the sources as this run sees them."""
     settings = settings or Settings()
     b = Build(seen, settings)
     new: dict[str, DataFrame] = {}
 
-    def upsert(name: str, batch: DataFrame, **kw) -> DataFrame:
-        new[name] = tables[name].upsert(batch, **kw)
-        return new[name]
-
-    events = upsert("stg_events", after_watermark(b.stg_events, tables["stg_events"].read(), "event_created_at"))
-    fresh_events = after_watermark_floored(events, tables["stg_event_rsvps"].read(), "event_created_at")
-    upsert("stg_event_rsvps", staging.stg_event_rsvps(fresh_events), reject_duplicate_matches=True)
-    groups = upsert("stg_groups", after_watermark(b.stg_groups, tables["stg_groups"].read(), "created_at"))
-    users = upsert("stg_users", b.stg_users)
-    memberships = upsert("stg_memberships",
-                         after_watermark_floored(b.stg_memberships, tables["stg_memberships"].read(), "joined_at"))
-    venues = upsert("stg_venues", b.stg_venues)
-    iev_batch = after_watermark(events, tables["int_events_with_venues"].read(), "event_created_at")
-    iev = upsert("int_events_with_venues", enriched.events_with_venues(iev_batch, venues))
-    answers = after_watermark(new["stg_event_rsvps"], tables["int_event_rsvps"].read(), "rsvp_last_modified_at")
-    latest = latest_per_key(answers, ["event_id", "user_id"], "rsvp_last_modified_at")
-    upsert("int_event_rsvps", enrich_answers(latest, iev, users))
-    mb_batch = after_watermark(memberships, tables["int_user_memberships_with_groups"].read(), "joined_at")
-    upsert("int_user_memberships_with_groups",
-           enriched.int_user_memberships_with_groups(mb_batch, users, groups, settings))
+    def upsert(name: str, batch, **kw) -> None:
+        if name in tables:
+            new[name] = tables[name].upsert(batch(), **kw)
+
+    upsert("stg_events", lambda: after_watermark(b.stg_events, tables["stg_events"].read(), "event_created_at"))
+    upsert("stg_event_rsvps", lambda: staging.stg_event_rsvps(
+        after_watermark_floored(new["stg_events"], tables["stg_event_rsvps"].read(), "event_created_at")),
+        reject_duplicate_matches=True)
+    upsert("stg_groups", lambda: after_watermark(b.stg_groups, tables["stg_groups"].read(), "created_at"))
+    upsert("stg_users", lambda: b.stg_users)
+    upsert("stg_memberships", lambda: after_watermark_floored(b.stg_memberships, tables["stg_memberships"].read(),
+                                                              "joined_at"))
+    upsert("stg_venues", lambda: b.stg_venues)
+    upsert("int_events_with_venues", lambda: enriched.events_with_venues(
+        after_watermark(new["stg_events"], tables["int_events_with_venues"].read(), "event_created_at"),
+        new["stg_venues"]))
+
+    def latest_answers() -> DataFrame:
+        answers = after_watermark(new["stg_event_rsvps"], tables["int_event_rsvps"].read(), "rsvp_last_modified_at")
+        latest = latest_per_key(answers, ["event_id", "user_id"], "rsvp_last_modified_at")
+        return enrich_answers(latest, new["int_events_with_venues"], new["stg_users"])
+
+    upsert("int_event_rsvps", latest_answers)
+    upsert("int_user_memberships_with_groups", lambda: enriched.int_user_memberships_with_groups(
+        after_watermark(new["stg_memberships"], tables["int_user_memberships_with_groups"].read(), "joined_at"),
+        new["stg_users"], new["stg_groups"], settings))
     return new
 
 
@@ -189,7 +244,7 @@ def incremental_run(spark: SparkSession, sources: Sources, root: str, settings:
     loads = reduce(DataFrame.unionByName, [x.select("ingested_at") for x in (s.events, s.groups, s.users, s.venues)])
     last = loads.agg(F.max("ingested_at")).scalar()
     before = Sources(*(x.where(F.col("ingested_at") < last) for x in (s.events, s.groups, s.users, s.venues)))
-    tables = {name: KeyedTable(spark, f"{root}/{name}", keys) for name, keys in KEYED.items()}
+    tables = keyed_tables(spark, root, KEYED)
     previous = replayed_tables(before, settings)
     rows_before = {}
     for name, table in tables.items():

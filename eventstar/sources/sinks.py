@@ -9,10 +9,14 @@ per table is assumed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SCHEMA_FILE = "_schema.json"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -22,8 +26,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Rebuild a table in full (also the full refresh of a keyed table)."""
-    writer = df.write.mode("overwrite")
+    """Rebuild a table in full (also the full refresh of a keyed table). Static overwrite:
+    the whole folder is replaced and the ``_SUCCESS`` marker lands at its root."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -32,7 +37,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """Lay a table out by partition columns. The rebalance hint lets adaptive execution
     put a small partition in one file and split a large one into several."""
-    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    (df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*cols).parquet(path))
 
 
 def sync_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -72,11 +78,13 @@ def duplicate_matched_keys(target: DataFrame, batch: DataFrame, keys: Sequence[s
 class KeyedTable:
     """A Parquet table kept between runs, changed only by upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: tuple | None = None):
+        """``partition`` is an optional (name, Column) storage-only partition column,
+        added on write and dropped on read."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
+        self.partition = partition
 
     # -- file system access through Hadoop, so any shared store works --------------
     def _fs(self):
@@ -97,6 +105,26 @@ class KeyedTable:
                     done.append(int(name[1:]))
         return sorted(done)
 
+    # An empty partitioned version has no data file to read its schema from, so the
+    # schema is kept beside the data as JSON.
+    def _write_schema(self, path: str, schema) -> None:
+        _, fs, jvm = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}"), True)
+        out.write(bytearray(schema.json().encode("utf-8")))
+        out.close()
+
+    def _read_schema(self, path: str):
+        _, fs, jvm = self._fs()
+        file = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
     def _version_path(self, n: int) -> str:
         return f"{self.path}/v{n:06d}"
 
@@ -107,12 +135,22 @@ class KeyedTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"keyed table {self.path} has no committed version")
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        path = self._version_path(versions[-1])
+        schema = self._read_schema(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        df = reader.parquet(path)
+        return df.drop(self.partition[0]) if self.partition else df
 
     def _write(self, df: DataFrame) -> DataFrame:
         versions = self.versions()
         n = (versions[-1] + 1) if versions else 1
-        overwrite_table(df, self._version_path(n), self.partition_by)
+        if self.partition:
+            name, column = self.partition
+            stored = df.withColumn(name, column)
+            write_partitioned(stored, self._version_path(n), [name])
+            self._write_schema(self._version_path(n), stored.schema)
+        else:
+            overwrite_table(df, self._version_path(n))
         return self.read()
 
     def replace(self, df: DataFrame) -> DataFrame:
