@@ -35,12 +35,6 @@ EVENT_RSVP_COLUMNS = [
     "guests", "rsvp_version_number", *RESPONSE_FLAGS,
 ]
 
-MEMBERSHIP_COLUMNS = [
-    "membership_sk", "user_sk", "group_sk", "user_id", "user_city", "user_country", "user_hometown", "group_id",
-    "group_name", "group_city", "group_created_at", "joined_at", "membership_version_number",
-    "days_from_group_creation_to_join", "is_early_adopter",
-]
-
 
 def events_with_venues(events: DataFrame, venues: DataFrame, keep_answers: bool = False) -> DataFrame:
     """Each staged event (``event_id`` is unique, so its version number is 1) with its venue.

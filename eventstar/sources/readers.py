@@ -36,10 +36,3 @@ class Sources:
             users=read_source(spark, source_dir, "users_raw"),
             venues=read_source(spark, source_dir, "venues_raw"),
         )
-
-    def seen_until(self, load) -> "Sources":
-        """The sources as a run at load time ``load`` sees them: rows with ingested_at <= load."""
-        from pyspark.sql import functions as F
-
-        cut = F.col("ingested_at") <= F.lit(load)
-        return Sources(self.events.where(cut), self.groups.where(cut), self.users.where(cut), self.venues.where(cut))
