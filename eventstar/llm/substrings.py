@@ -10,14 +10,14 @@ that is a window or more, the words it covers are marked.
 
 The reference is as large as what the corpus repeats, so the shards are shuffled to the
 tasks, not broadcast. An anchor that stands in very many places, such as the edge of a
-frequent line, would make one shard too large: each of its windows is looked up on its own,
-by a 64-bit hash, in a grouped minimum that combines before the shuffle.
+frequent line, would make one shard too large: its windows are sharded one by one. Copies that
+a task sees together are settled before the shuffle, so a passage that stands in a third of all
+documents sends its shard one row for each few megabytes of text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby, islice
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from eventstar.llm.text import Texts, Words, find_words, hash_runs, hash_spans, mix, slices, spread
 
 GRAM = 6  # words of an anchor
-CROWD = 10_000  # occurrences from which an anchor's windows are compared one by one
+CROWD = 10_000  # occurrences above which an anchor's windows are sharded one by one
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -128,49 +128,52 @@ def _chosen(part: pa.RecordBatch, names: np.ndarray, owner: np.ndarray, column:
 
 
 def _contexts(part: pa.RecordBatch, texts: Texts, window: int) -> pa.RecordBatch:
-    """The words around each anchor that occurs again, one row for each run of windows."""
+    """The words around each anchor that occurs again, one row for each run of windows.
+
+    Each window of a crowded anchor is a run of its own and has its own hash for an anchor. Of
+    equal runs in this part, which is in corpus order, only the first is sent to its shard: the
+    others are known to stand earlier, and go out as spans without a context.
+    """
     words = find_words(texts)
-    names, begin, count, _ = anchors(texts, words, window)
+    names, begin, count, hashes = anchors(texts, words, window)
     owner = np.searchsorted(words.first, begin, "right") - 1
-    chosen = np.flatnonzero(_chosen(part, names, owner, "anchors") & ~_chosen(part, names, owner, "crowded"))
-    start = begin[chosen] - words.first[owner[chosen]]
-    contexts = []
+    crowded = _chosen(part, names, owner, "crowded")
+    some = _chosen(part, names, owner, "anchors") & ~crowded
+    single = spread(begin[crowded], count[crowded])
+    names = np.concatenate([names[some], hash_runs(hashes, window)[single].view(np.int64)])
+    begin, count = np.concatenate([begin[some], single]), np.concatenate([count[some], np.ones(len(single), np.int64)])
+    order = np.argsort(begin, kind="stable")
+    owner = np.searchsorted(words.first, begin[order], "right") - 1
+    start = begin[order] - words.first[owner]
+    rows = part.column("row").to_pylist()
+    first: dict[tuple[int, bytes], tuple[int, int]] = {}
+    out: list[tuple[int, int, int, int, bytes | None]] = []  # anchor, text, start, end, context
     at = -1
-    for text, a, n in zip(owner[chosen].tolist(), start.tolist(), (count[chosen] + window - 1).tolist()):
+    for name, text, a, n in zip(names[order].tolist(), owner.tolist(), start.tolist(),
+                                (count[order] + window - 1).tolist()):
         if text != at:
             at, own = text, texts.data[texts.bounds[text]:texts.bounds[text + 1]].tobytes().split()
-        contexts.append(b" ".join(own[a:a + n]))
+        context = b" ".join(own[a:a + n])
+        known = first.setdefault((name, context), (rows[text], a))
+        if known == (rows[text], a):
+            out.append((name, text, a, a + n, context))
+        elif out and out[-1][4] is None and out[-1][1] == text and a <= out[-1][3]:
+            out[-1] = (*out[-1][:3], a + n, None)
+        else:
+            out.append((rows[text], text, a, a + n, None))
+    names, owner, start, end, contexts = zip(*out) if out else ((),) * 5
+    owner = pa.array(owner, pa.int64())
     return pa.record_batch({
-        "anchor": pa.array(names[chosen], pa.int64()), "id": part.column("id").take(pa.array(owner[chosen])),
-        "row": part.column("row").take(pa.array(owner[chosen])), "start": pa.array(start, pa.int32()),
-        "context": pa.array(contexts, pa.binary())})
+        "anchor": pa.array(names, pa.int64()), "id": part.column("id").take(owner), "row": part.column("row").take(owner),
+        "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()), "context": pa.array(contexts, pa.binary())})
 
 
-def _crowded_windows(part: pa.RecordBatch, texts: Texts, window: int) -> pa.RecordBatch:
-    """The hash of each single window whose anchor is crowded."""
-    words = find_words(texts)
-    names, begin, count, hashes = anchors(texts, words, window)
-    owner = np.searchsorted(words.first, begin, "right") - 1
-    chosen = _chosen(part, names, owner, "crowded")
-    at, owner = spread(begin[chosen], count[chosen]), owner[chosen].repeat(count[chosen])
-    values = hash_runs(hashes, window)[at].view(np.int64) if len(at) else at
-    return pa.record_batch({
-        "window": pa.array(values, pa.int64()), "id": part.column("id").take(pa.array(owner, pa.int64())),
-        "row": part.column("row").take(pa.array(owner, pa.int64())),
-        "start": pa.array(at - words.first[owner], pa.int32())})
-
-
-def _resolve(shard: list[tuple[int, int, int, bytes]], window: int) -> Iterator[tuple[int, int, int]]:
+def _resolve(shard: Iterator[tuple[int, int, int, int, bytes | None]], window: int) -> Iterator[tuple[int, int, int]]:
     """Spans ``(row, begin, end)`` to remove, from all contexts of one anchor in corpus order."""
     first: dict[bytes, tuple[int, int]] = {}
-    last = None
-    for _, row, start, context in shard:
-        if (row, start) != last:  # else the same row, given twice
-            if context in first:
-                yield row, start, start + context.count(b" ") + 1
-            else:
-                first[context] = row, start
-        last = row, start
+    for _, row, start, end, context in shard:
+        if context is None or first.setdefault(context, (row, start)) != (row, start):
+            yield row, start, end
     if len(first) > 1:
         for (row, start), spans in zip(first.values(), repeated_spans([c.split(b" ") for c in first], window)):
             for begin, end in spans:
@@ -237,8 +240,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         return pa.record_batch({"anchor": pa.array(names, pa.int64()), "row": part.column("row").take(pa.array(owner))})
 
     def stream_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("anchor", "row", "start", "context"))))
-        spans = (span for _, shard in groupby(rows, key=lambda r: r[0]) for span in _resolve(list(shard), window))
+        rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("anchor", "row", "start", "end", "context"))))
+        spans = (span for _, shard in groupby(rows, key=lambda r: r[0]) for span in _resolve(shard, window))
         while block := list(islice(spans, 100_000)):
             yield _span_batch(block)
 
@@ -247,21 +250,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     again = (listed.join(counts.hint("shuffle_hash"), "anchor").groupBy("row")
              .agg(F.collect_set("anchor").alias("anchors"),
                   F.collect_set(F.when(F.col("count") > CROWD, F.col("anchor"))).alias("crowded")))
-    repeating = base.join(again, "row")
-
-    spans = (repeating.mapInArrow(by_slice(partial(_contexts, window=window)),
-                                  "anchor long, id long, row long, start int, context binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start")
-             .select("anchor", "row", "start", "context").mapInArrow(stream_shards, "row long, begin int, end int"))
-
-    crowd = repeating.filter(F.size("crowded") > 0).mapInArrow(
-        by_slice(partial(_crowded_windows, window=window)), "window long, id long, row long, start int")
-    first = crowd.groupBy("window").agg(F.min(F.struct("id", "row", "start")).alias("first"))
-    later = (crowd.join(first.hint("shuffle_hash"), "window").filter(F.struct("id", "row", "start") > F.col("first"))
-             .select("row", F.col("start").alias("begin"), (F.col("start") + window).alias("end")))
 
-    listed_spans = spans.unionByName(later).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = pc.sort_indices(batch, [("id", "ascending"), ("row", "ascending")], null_placement="at_start")
+            for part, texts in slices(batch.take(order)):
+                yield _contexts(part, texts, window)
+
+    spans = (base.join(again, "row")
+             .mapInArrow(cut_contexts, "anchor long, id long, row long, start int, end int, context binary")
+             .repartition("anchor").sortWithinPartitions("anchor", "id", "row", "start").drop("id")
+             .mapInArrow(stream_shards, "row long, begin int, end int")
+             .groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
     schema = base.select("text", "rest", *(F.lit(0).cast("long").alias(c) for c in added)).schema
-    cut = base.join(listed_spans, "row", "left").mapInArrow(by_slice(_without_spans), schema)
+    cut = base.join(spans, "row", "left").mapInArrow(by_slice(_without_spans), schema)
     return cut.select(*(F.col("text") if c == "text" else F.col(f"rest.`{c}`") for c in docs.columns if c not in added),
                       *added)
