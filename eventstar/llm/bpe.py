@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from eventstar.llm.text import slices, spread
 from eventstar.llm.tokens import SPLIT_PATTERN, WordEncoder, kept_in_worker
 
+DECODE_ROWS = 256  # documents whose decoded texts a task holds at once
+
 
 def byte_characters() -> str:
     """The character for each byte: itself where Latin-1 prints it, else the next from U+0100 on."""
@@ -129,11 +131,12 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         ends = np.cumsum([0, *map(len, tokens)])
         data = np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
-            texts = []
-            for ids in batch.column("ids"):
-                ids = np.frombuffer(ids.as_py() or b"", "<u4")
-                texts.append(data[spread(ends[ids], ends[ids + 1] - ends[ids])].tobytes())
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            for part in (batch.slice(k, DECODE_ROWS) for k in range(0, len(batch), DECODE_ROWS)):
+                texts = []
+                for ids in part.column("ids"):
+                    ids = np.frombuffer(ids.as_py() or b"", "<u4")
+                    texts.append(data[spread(ends[ids], ends[ids + 1] - ends[ids])].tobytes())
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 

@@ -25,7 +25,7 @@ from eventstar.llm.tokens import SPLIT_PATTERN, kept_in_worker
 SAMPLE = 500  # labelled documents of each language that training reads at most, by a hash of doc_id
 PIECE_BYTES = 12  # longer pieces of the vocabulary are left out
 WORD_BYTES = 32  # longer words are scored in parts of this length
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 500_000
 WORDS_AT_ONCE = 20_000
 LEAD_SHIFT = np.uint64(44)
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])

@@ -22,7 +22,7 @@ LETTERS_ONLY[[b for b in range(128) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-SLICE_BYTES = 4 << 20  # texts are worked on in slices of about this size
+SLICE_BYTES = 1 << 20  # texts are worked on in slices of about this size
 HASH_BYTES = 1 << 16  # hashing keeps its arrays inside the CPU caches
 FACTOR = 0x9E3779B97F4A7C15
 

@@ -10,7 +10,7 @@ import numpy as np
 
 from eventstar.llm.text import LETTERS_ONLY, SPACE, Texts, hash_spans, spread
 
-MEMO_WORDS = 1_000_000  # distinct words whose ids a worker remembers at once
+MEMO_WORDS = 500_000  # distinct words whose ids a worker remembers at once
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 LETTER = ~LETTERS_ONLY & (np.arange(256) < 128)
