@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES = "_copies"
+COPY_BLOCK = 100_000  # copies that are expanded from one array
 
 
 def latest_per_key(
@@ -49,15 +50,18 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 def expand_copies(df: DataFrame, first: str, name: str = "rn") -> DataFrame:
     """Turn each collapsed row back into its copies, numbered ``first``, ``first`` + 1, ...
 
-    A narrow step: the copies are generated where the collapsed row lives, streaming
-    (memory does not grow with the count), and the next shuffle or rebalanced write
-    spreads them. What a mass of copies must never do, meet in one sort or one shuffle
-    partition, has already been avoided by collapsing them map-side."""
+    A narrow step in two stages, blocks of ``COPY_BLOCK`` copies and then the copies of each
+    block, so no array is longer than that. The copies of one row come from the task that
+    holds it; the next shuffle or rebalanced write spreads them."""
     payload = [c for c in df.columns if c not in (COPIES, first)]
-    return df.select(*payload, F.explode(F.sequence(F.col(first), F.col(first) + F.col(COPIES) - 1)).alias(name))
+    last = F.col(first) + F.col(COPIES) - 1
+    blocks = df.select(*payload, last.alias("_last"),
+                       F.explode(F.sequence(F.col(first), last, F.lit(COPY_BLOCK).cast("long"))).alias("_from"))
+    return blocks.select(*payload, F.explode(F.sequence(
+        F.col("_from"), F.least(F.col("_from") + COPY_BLOCK - 1, F.col("_last")))).alias(name))
 
 
-def number_duplicates(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rn") -> DataFrame:
+def number_duplicates(df: DataFrame, partition: Sequence[str | Column], order: Sequence[Column], name: str = "rn") -> DataFrame:
     """Number rows that share ``partition`` from 1 in ``order``; every row is kept.
 
     ``order`` must cover every column (so rows tie only if they are exact copies).

@@ -21,12 +21,12 @@ def fact_event_attendance(events_with_answers: DataFrame) -> DataFrame:
     latest-answer rows, so the fact needs neither a shuffle nor a join back to events;
     an event without answers gets zeros.
     """
-    a = F.col("answers")
-    total = F.size(a)
+    a = F.col("answers")  # NULL for an event without a list; array_size is then NULL in every session
+    total = F.array_size(a)
     def responses(word):
-        return F.size(F.filter(a, lambda x: x["response"].eqNullSafe(F.lit(word))))
+        return F.array_size(F.filter(a, lambda x: x["response"].eqNullSafe(F.lit(word))))
     guests = F.aggregate(a, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["guests"].cast("long"), F.lit(0).cast("long")))
-    respondents = F.size(F.filter(a, lambda x: x["user_id"].isNotNull()))
+    respondents = F.array_size(F.filter(a, lambda x: x["user_id"].isNotNull()))
     counted = events_with_answers.select(
         "event_sk",
         F.to_date("event_start_time").alias("attendance_date_id"),

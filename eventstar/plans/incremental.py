@@ -64,7 +64,7 @@ def loaded_events(events_raw: DataFrame, first: Column) -> DataFrame:
     """
     rows = raw.raw_events(events_raw)
     prior = max_before_each_load(rows, "ingested_at", "event_created_at")
-    group = [name for name, _ in staging.EVENT_IDENTITY]
+    group = staging.identity_keys()
     # Exact copies are collapsed and numbered as a block (see number_duplicates).
     copies = F.col(COPIES)
     collapsed = collapse_copies(rows)

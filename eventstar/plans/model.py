@@ -17,13 +17,17 @@ from . import bi, dims, enriched, facts, raw, staging
 
 
 class Build:
-    def __init__(self, sources: Sources, settings: Settings | None = None):
+    """With ``numbered=False`` events get row ids without a shuffle, for results that show no event id."""
+
+    def __init__(self, sources: Sources, settings: Settings | None = None, numbered: bool = True):
         self.sources = sources
+        self.numbered = numbered
         self.settings = settings or Settings()
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, settings: Settings | None = None) -> "Build":
-        return cls(Sources.read(spark, source_dir), settings)
+    def from_dir(cls, spark: SparkSession, source_dir: str, settings: Settings | None = None,
+                 numbered: bool = True) -> "Build":
+        return cls(Sources.read(spark, source_dir), settings, numbered)
 
     # raw
     @cached_property
@@ -45,7 +49,7 @@ class Build:
     # staging
     @cached_property
     def stg_events(self) -> DataFrame:
-        return staging.stg_events(self.raw_events)
+        return staging.stg_events(self.raw_events) if self.numbered else staging.unnumbered_events(self.raw_events)
 
     @cached_property
     def stg_event_rsvps(self) -> DataFrame:

@@ -108,13 +108,14 @@ def response_change_summary(rsvps: DataFrame) -> DataFrame:
     return pairs.withColumn("changed", ~F.col("first_response").eqNullSafe(F.col("final_response")))
 
 
-def approx_distinct_respondents_by_group(event_rsvps: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct members answering each group's events (HyperLogLog++, combined
-    map-side), with the exact answer count. The default relative standard deviation of 1 %
-    keeps every group well within 5 %."""
+def approx_distinct_respondents_by_group(event_rsvps: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct members answering each group's events, with the exact answer count.
+
+    The sketches combine map-side and count small groups nearly exactly; with 2^14 buckets
+    large ones have a standard error under 1 %, so every group stays well within 5 %."""
     return (event_rsvps.where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
             .groupBy("group_id")
-            .agg(F.approx_count_distinct("user_id", rsd=relative_error).cast("double").alias("respondents_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_buckets))).cast("double").alias("respondents_estimate"),
                  F.count(F.lit(1)).alias("answers")))
 
 

@@ -10,6 +10,7 @@ millions of tiny files).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from ..functions.flags import value_flags
 from ..functions.keys import surrogate_key
 from ..operators.dedup import latest_per_key
 from ..operators.watermark import after_watermark, after_watermark_floored
+from ..session import shared_dir
 from ..settings import Settings
 from ..sources.readers import Sources
 from ..sources.sinks import KeyedTable, overwrite_table, publish_view
@@ -53,7 +55,7 @@ def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build:
     if parts:
         stored = stored.hint("rebalance", *parts)
     overwrite_table(stored, path, parts)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(stored.schema).parquet(path)  # an empty table has no file to take a schema from
     return back.select(*df.columns)
 
 
@@ -157,18 +159,23 @@ def incremental_table(spark: SparkSession, sources: Sources, root: str, name: st
     return apply_run(spark, tables, s, settings)[name]
 
 
-def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources,
-              settings: Settings | None = None) -> dict[str, DataFrame]:
+def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources, settings: Settings | None = None,
+              merged: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """One scheduled run with real merges: each keyed table in ``tables`` takes the rows
     newer than its own high-water mark (or every row, for members and venues) and upserts
-    them, in dependency order. ``seen`` are the sources as this run sees them."""
+    them, in dependency order. ``seen`` are the sources as this run sees them. ``merged``,
+    if given, gets the number of rows merged into each table."""
+    shared_dir(spark)
     settings = settings or Settings()
     b = Build(seen, settings)
     new: dict[str, DataFrame] = {}
 
     def upsert(name: str, batch, **kw) -> None:
         if name in tables:
-            new[name] = tables[name].upsert(batch(), **kw)
+            rows = batch().checkpoint()  # read several times by the merge
+            if merged is not None:
+                merged[name] = rows.count()
+            new[name] = tables[name].upsert(rows, **kw)
 
     upsert("stg_events", lambda: after_watermark(b.stg_events, tables["stg_events"].read(), "event_created_at"))
     upsert("stg_event_rsvps", lambda: staging.stg_event_rsvps(
@@ -212,18 +219,35 @@ def enrich_answers(latest: DataFrame, events_with_venues: DataFrame, users: Data
         F.lit(1).alias("rsvp_version_number"), *value_flags("rsvp_response", enriched.RESPONSE_FLAGS))
 
 
+def latest_attributes(df: DataFrame, key: str, attributes: list[str], latest: str) -> DataFrame:
+    """``df`` with ``attributes`` of every row as the key's row with the greatest ``latest`` has them.
+
+    Rows merged by different runs may disagree on them. The latest ones are a grouped maximum,
+    one row for each key, so a busy key costs no large group."""
+    found = (df.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct(latest, *attributes)).alias("_latest"))
+             .where(F.col("_key").isNotNull()))
+    joined = df.join(found, df[key] == found["_key"], "left")
+    return joined.select(*(F.when(F.col("_key").isNull(), df[c]).otherwise(F.col(f"_latest.{c}")).alias(c)
+                           if c in attributes else df[c] for c in df.columns))
+
+
 def marts_from_tables(tables: dict[str, DataFrame], settings: Settings | None = None) -> dict[str, DataFrame]:
-    """Dimensions and facts rebuilt in full from stored staging and enriched tables."""
+    """Dimensions and facts rebuilt in full from stored staging and enriched tables.
+
+    Counts of members, groups and venues run over all rows of a key, under its latest attributes."""
     s = settings or Settings()
-    iev, ier, ium = (tables["int_events_with_venues"], tables["int_event_rsvps"],
-                     tables["int_user_memberships_with_groups"])
+    ier, memberships = tables["int_event_rsvps"], tables["int_user_memberships_with_groups"]
+    iev = latest_attributes(tables["int_events_with_venues"], "venue_id",
+                            ["venue_name", "venue_city", "venue_country", "venue_lat", "venue_lon"], "event_created_at")
+    ium = latest_attributes(memberships, "user_sk", ["user_city", "user_country", "user_hometown"], "joined_at")
+    ium = latest_attributes(ium, "group_sk", ["group_id", "group_name", "group_city", "group_created_at"], "joined_at")
     out = {
         "dim_date": dims.dim_date(tables["stg_events"]),
         "dim_events": dims.dim_events(iev),
         "dim_groups": dims.dim_groups(ium, s),
         "dim_users": dims.dim_users(ium, s),
         "dim_venues": dims.dim_venues(iev, s),
-        "fact_group_memberships": facts.fact_group_memberships(ium, s),
+        "fact_group_memberships": facts.fact_group_memberships(memberships, s),
         "fact_group_activity": facts.fact_group_activity(ium),
         "fact_venue_activity": facts.fact_venue_activity(iev),
     }
@@ -232,41 +256,45 @@ def marts_from_tables(tables: dict[str, DataFrame], settings: Settings | None =
     return out
 
 
-def incremental_run(spark: SparkSession, sources: Sources, root: str, settings: Settings | None = None) -> DataFrame:
-    """A scheduled run: bring the nine keyed tables up to the newest load time of the
-    sources and rebuild marts and views.
+def scheduled_run(spark: SparkSession, sources: Sources, root: str, settings: Settings | None = None,
+                  merged: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Bring the keyed tables under ``root`` up to date with ``sources`` and return them.
 
-    The tables as of the previous load are first laid down (replayed in closed form,
-    as the earlier runs would have left them); the newest load is then applied with
-    watermark filters and merges. Returns per table the rows before and after."""
-    settings = settings or Settings()
-    s = sources
-    loads = reduce(DataFrame.unionByName, [x.select("ingested_at") for x in (s.events, s.groups, s.users, s.venues)])
-    last = loads.agg(F.max("ingested_at")).scalar()
-    before = Sources(*(x.where(F.col("ingested_at") < last) for x in (s.events, s.groups, s.users, s.venues)))
+    The first run finds no tables and builds them in full; every later run merges what is new."""
     tables = keyed_tables(spark, root, KEYED)
-    previous = replayed_tables(before, settings)
-    rows_before = {}
+    if all(table.exists() for table in tables.values()):
+        return apply_run(spark, tables, sources, settings, merged)
+    build = Build(sources, settings)
     for name, table in tables.items():
-        stored = table.replace(previous[name])
-        rows_before[name] = stored
-    new = apply_run(spark, tables, s, settings)
-    marts = marts_from_tables(new, settings)
-    summary = []
-    for name in KEYED:
-        after = new[name].agg(F.count(F.lit(1))).scalar()
-        summary.append(rows_before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-                       .select(F.lit(name).alias("table_name"), F.lit("keyed").alias("kind"), "rows_before",
-                               after.alias("rows_after")))
-    for name, df in marts.items():
-        stored = write_table(spark, name, df, f"{root}/{name}")
-        marts[name] = stored
-        summary.append(stored.agg(F.count(F.lit(1)).alias("rows_after"))
-                       .select(F.lit(name).alias("table_name"), F.lit("mart").alias("kind"),
-                               F.lit(None).cast("long").alias("rows_before"), "rows_after"))
+        build.__dict__[name] = table.replace(build.dataset(name))
+    return {name: build.dataset(name) for name in KEYED}
+
+
+def incremental_run(spark: SparkSession, sources: Sources, root: str, load_from: dt.datetime,
+                    settings: Settings | None = None) -> DataFrame:
+    """Two scheduled runs over tables kept under ``root``: a first one over the rows delivered
+    before ``load_from``, unless tables are already stored there, and one that merges the rest.
+    Marts are rebuilt after each and the BI views published over the last ones. One row for each
+    keyed table and mart with its rows before and after, and how many rows were merged."""
+    cut = F.lit(load_from).cast("timestamp")
+    s = sources
+    stored = {name: table.read() for name, table in keyed_tables(spark, root, KEYED).items() if table.exists()}
+    if len(stored) < len(KEYED):
+        earlier = Sources(*(x.where(F.col("ingested_at") < cut) for x in (s.events, s.groups, s.users, s.venues)))
+        stored = scheduled_run(spark, earlier, root, settings)
+    merged: dict[str, int] = {}
+    before = stored | marts_from_tables(stored, settings)
+    new = scheduled_run(spark, s, root, settings, merged)
+    marts = {name: write_table(spark, name, df, f"{root}/{name}") for name, df in marts_from_tables(new, settings).items()}
     for view in BI_VIEWS:
         publish_view(bi.bi_view(view, marts[bi.BI_SOURCES[view]]), view)
-    return reduce(DataFrame.unionByName, summary)
+    after = new | marts
+    count = F.count(F.lit(1))
+    return reduce(DataFrame.unionByName, (
+        before[name].agg(count.alias("rows_before")).select(
+            F.lit(name).alias("table_name"), "rows_before", F.lit(merged.get(name)).cast("long").alias("batch_rows"),
+            after[name].agg(count).scalar().alias("rows_after"))
+        for name in (*KEYED, *MART_TABLES)))
 
 
 # ----------------------------------------------------------------------------- drift

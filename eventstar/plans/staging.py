@@ -34,6 +34,11 @@ def _identity_text(name: str) -> F.Column:
 EVENT_ORDER_REST = ["event_duration_seconds", "rsvp_limit", "venue_id", "event_status", "rsvps"]
 
 
+def identity_keys() -> list[F.Column]:
+    """The texts that an event id hashes, with NULLs filled in: rows equal in these share a numbering."""
+    return [F.coalesce(_identity_text(name), F.lit(null_text)) for name, null_text in EVENT_IDENTITY]
+
+
 def stg_events(raw: DataFrame) -> DataFrame:
     """Every delivered event row with a synthetic ``event_id``, a cleaned description and a
     partition date.
@@ -44,19 +49,27 @@ def stg_events(raw: DataFrame) -> DataFrame:
     copies therefore get separate ids, and editing any of the four fields gives a new id.
     """
     order = [F.col("event_created_at").asc_nulls_first(), F.col("ingested_at").asc_nulls_first(),
-             *ascending_nulls_first(EVENT_ORDER_REST)]
-    identity = [name for name, _ in EVENT_IDENTITY]
-    return identify_events(number_duplicates(raw, identity, order)).select(*STG_EVENT_COLUMNS)
+             *ascending_nulls_first([*EVENT_ORDER_REST, *(name for name, _ in EVENT_IDENTITY)])]
+    return identify_events(number_duplicates(raw, identity_keys(), order)).select(*STG_EVENT_COLUMNS)
+
+
+def unnumbered_events(raw: DataFrame) -> DataFrame:
+    """``stg_events`` for results that show no event id: one row per raw row, no shuffle.
+
+    The id is any value that no other row has, so events can still be counted and grouped."""
+    row_id = F.monotonically_increasing_id().cast("string")
+    return describe_events(raw.withColumn("event_id", row_id)).select(*STG_EVENT_COLUMNS)
 
 
 def identify_events(numbered: DataFrame) -> DataFrame:
     """Add ``event_id`` (from the identity fields and ``rn``), the cleaned description and the
     partition date to numbered raw event rows; other columns are kept."""
-    key_fields = [F.coalesce(_identity_text(name), F.lit(null_text)) for name, null_text in EVENT_IDENTITY]
-    event_id = surrogate_key(*key_fields, F.col("rn"))
-    return (numbered
+    return describe_events(numbered.withColumn("event_id", surrogate_key(*identity_keys(), F.col("rn"))))
+
+
+def describe_events(identified: DataFrame) -> DataFrame:
+    return (identified
             .withColumn("event_description_clean", clean_description("event_description"))
-            .withColumn("event_id", event_id)
             .withColumn("event_id_clean", F.col("event_id"))
             .withColumn("event_partition_date", F.to_date("event_start_time")))
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..plans import raw, staging
 from ..sources.schemas import EVENTS
@@ -75,6 +76,8 @@ class EventTableStream:
 
     def start(self, path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Process everything available now, in micro-batches, and stop."""
+        nothing = self.spark.createDataFrame([], self._schema())
+        nothing.write.mode("append").partitionBy(MONTH).parquet(self.table_path)  # a source without rows leaves a table too
         return (self.source(path, max_files_per_trigger).writeStream
                 .foreachBatch(self.apply_batch)
                 .option("checkpointLocation", self.checkpoint)
@@ -100,7 +103,11 @@ class EventTableStream:
 
     def table(self) -> DataFrame:
         """The keyed event table in stg_events columns."""
-        return self.spark.read.parquet(self.table_path).select(*staging.STG_EVENT_COLUMNS)
+        return self.spark.read.schema(self._schema()).parquet(self.table_path).select(*staging.STG_EVENT_COLUMNS)
+
+    def _schema(self) -> StructType:
+        events = staging.stg_events(raw.raw_events(self.spark.createDataFrame([], EVENTS)))
+        return events.withColumn(MONTH, F.trunc("event_start_time", "month")).schema
 
 
 def source_glob(source_dir: str, name: str = "events_raw") -> str:
