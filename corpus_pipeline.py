@@ -46,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the text as it is decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
-    return decoded.select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
+    return bpe.encode_texts(docs, ranks).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

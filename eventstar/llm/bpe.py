@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from eventstar.llm.text import slices, spread
 from eventstar.llm.tokens import SPLIT_PATTERN, WordEncoder, kept_in_worker
 
-DECODE_ROWS = 256  # documents whose decoded texts a task holds at once
-
 
 def byte_characters() -> str:
     """The character for each byte: itself where Latin-1 prints it, else the next from U+0100 on."""
@@ -94,50 +92,42 @@ def piece_encoder(model: bytes, pattern: str = SPLIT_PATTERN):
     return encode
 
 
+def piece_decoder(model: bytes):
+    """A function from ids to the bytes they stand for: each piece turned back from characters."""
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    back = {c: b for b, c in enumerate(byte_characters())}
+    tokens = [bytes(back[c] for c in pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)]
+    ends = np.cumsum([0, *map(len, tokens)])
+    data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(ids: bytes) -> bytes:
+        places = np.frombuffer(ids, "<u4")
+        return data[spread(ends[places], ends[places + 1] - ends[places])].tobytes()
+
+    return decode
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``(doc_id, ids)`` for every row: the whole text's token ids as little-endian unsigned 32-bit integers.
+    """``(doc_id, ids, decoded)`` for every row, each whole text encoded and decoded again.
 
-    NULL and empty texts have no ids. Strings that look like special tokens are ordinary text.
-    Repeated rows are all returned, other columns are not looked at, an empty table gives no rows.
+    ``ids`` are little-endian unsigned 32-bit integers, ``decoded`` the bytes made from them alone:
+    the text as it was. NULL and empty texts have no ids. Strings that look like special tokens
+    are ordinary text. Repeated rows are all returned, other columns are not looked at, and an
+    empty table gives no rows.
     """
     data = serialize_model(read_ranks(ranks_path))
     name = sha256(data + pattern.encode()).hexdigest()
     model = docs.sparkSession.sparkContext.broadcast(data)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = kept_in_worker(name, lambda: WordEncoder(piece_encoder(model.value, pattern)))
+        encode, decode = kept_in_worker(
+            name, lambda: (WordEncoder(piece_encoder(model.value, pattern)), piece_decoder(model.value)))
         for batch in batches:
             for part, texts in slices(batch):
                 ids, first = encode(texts)
                 data = ids.astype("<u4").tobytes()
                 packed = [data[a:b] for a, b in zip((4 * first).tolist(), (4 * first[1:]).tolist())]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(packed, pa.binary())})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
-
-
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``encoded(doc_id, ids)`` plus ``decoded``, the bytes that the ids stand for.
-
-    Each piece is turned back from characters to bytes. Texts that were encoded come back as
-    they were; ids of a text cut inside a character give bytes that are not valid UTF-8.
-    """
-    model = encoded.sparkSession.sparkContext.broadcast(serialize_model(read_ranks(ranks_path)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        back = {c: b for b, c in enumerate(byte_characters())}
-        tokens = [bytes(back[c] for c in pieces.id_to_piece(i)) for i in range(pieces.get_piece_size() - 1)]
-        ends = np.cumsum([0, *map(len, tokens)])
-        data = np.frombuffer(b"".join(tokens), np.uint8)
-        for batch in batches:
-            for part in (batch.slice(k, DECODE_ROWS) for k in range(0, len(batch), DECODE_ROWS)):
-                texts = []
-                for ids in part.column("ids"):
-                    ids = np.frombuffer(ids.as_py() or b"", "<u4")
-                    texts.append(data[spread(ends[ids], ends[ids + 1] - ends[ids])].tobytes())
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
-
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array(packed, pa.binary()),
+                                       "decoded": pa.array(map(decode, packed), pa.binary())})
 
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")

@@ -16,14 +16,21 @@ HEAD, MIDDLE, END = "### ", ": ", "</turn>\n"
 ESCAPES = {"</turn>": "<\\/turn>", ":": "\\;"}
 
 
-def _escape(text: Column, control: str) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit(control), F.lit(ESCAPES[control]))
+def _escape(text: Column) -> Column:
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for control, shown in ESCAPES.items():
+        text = F.replace(text, F.lit(control), F.lit(shown))
+    return text
 
 
-def unescape(text: Column, control: str) -> Column:
-    """Undo the escapes of a control string; between doubled backslashes, single ones are escapes."""
-    parts = F.split(text, r"\\\\", -1)
-    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit(ESCAPES[control]), F.lit(control))), "\\")
+def unescape(text: Column) -> Column:
+    """Undo the escapes: between doubled backslashes, single ones start an escape."""
+    def read(part: Column) -> Column:
+        for control, shown in ESCAPES.items():
+            part = F.replace(part, F.lit(shown), F.lit(control))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), read), "\\")
 
 
 def _write(role: Column, text: Column) -> Column:
@@ -37,7 +44,7 @@ def parse_turns(formatted: Column) -> Column:
         body = F.substring(turn, len(HEAD) + 1, 1 << 30)
         role = F.substring_index(body, MIDDLE, 1)
         text = F.substring(body, F.length(role) + len(MIDDLE) + 1, F.lit(1 << 30))
-        return F.struct(unescape(role, ":").alias("role"), unescape(text, "</turn>").alias("text"))
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     turns = F.split(formatted, END, -1)
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), read)
@@ -61,7 +68,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     plain, same = _write(F.col("role"), F.col("text")), F.array(F.struct("role", "text"))
-    safe_role, safe_text = _escape(F.col("role"), ":"), _escape(F.col("text"), "</turn>")
+    safe_role, safe_text = _escape(F.col("role")), _escape(F.col("text"))
     fits = parse_turns(plain) == same
     written = rows.select("conv_id", "turn", "role", "text", F.when(fits, F.col("role")).otherwise(safe_role).alias("shown_role"),
                           F.when(fits, F.col("text")).otherwise(safe_text).alias("shown_text"))
@@ -86,7 +93,7 @@ def digest_chats(chats: DataFrame) -> DataFrame:
     turns = parse_turns(F.col("formatted"))
     told = F.array_join(F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     loss = F.array_join(F.transform("loss_mask", lambda s: unescape(
-        F.substring(F.col("formatted"), (s.start + 1).cast("int"), s.length.cast("int")), "</turn>")), "")
+        F.substring(F.col("formatted"), (s.start + 1).cast("int"), s.length.cast("int")))), "")
     return chats.select("conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
                         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
                         F.length("formatted").cast("long").alias("formatted_chars"))

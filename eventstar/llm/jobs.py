@@ -34,9 +34,8 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text decoded from them, as digests."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(_read(spark, source_dir, "documents"), ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    encoded = bpe.encode_texts(_read(spark, source_dir, "documents"), _tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

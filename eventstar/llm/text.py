@@ -63,6 +63,7 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + SLICE_BYTES, "right")) - 1)
         yield batch.slice(begin, end - begin), Texts(data[bounds[begin]:bounds[end]], bounds[begin:end + 1] - bounds[begin])
         begin = end
+    pa.default_memory_pool().release_unused()  # workers stay alive between tasks
 
 
 def find_words(texts: Texts, gaps: np.ndarray = SPACE) -> Words:
