@@ -208,3 +208,10 @@ def source_freshness(events: DataFrame, groups: DataFrame, users: DataFrame, ven
         F.when(F.col("newest").isNull() | (age > F.col("warn_after_days") * 86400), F.lit("warn"))
          .otherwise(F.lit("pass")).alias("status"),
     )
+
+
+def freshness_checks(freshness: DataFrame) -> DataFrame:
+    """``source_freshness`` as rows of a check report: a source that warns is one failure."""
+    column = F.when(F.col("source") == "events", F.lit("created")).otherwise(F.lit("ingested_at"))
+    return freshness.select(F.col("source").alias("model"), column.alias("column_name"), F.lit("freshness").alias("check_type"),
+                            (F.col("status") == "warn").cast("long").alias("failures"), "status").select(*CHECK_COLUMNS)

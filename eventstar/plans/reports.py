@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import epoch_to_timestamp
+from ..operators.nearest import nearest_date_match
 
 def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
@@ -128,3 +130,23 @@ def approx_rsvp_lead_quantiles(fact_rsvps: DataFrame, accuracy: int = 10000) ->
            .agg(F.count(F.lit(1)).alias("n"), q.alias("q")))
     return out.select("event_year", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+def event_rsvps_nearest_drift(events: DataFrame) -> DataFrame:
+    """Per group, the answers whose nearest-dated occurrence of the series is on another day
+    than the event that holds them.
+
+    Answers are counted per series, holder's day and answer day first; only those counts are
+    matched, so a busy series costs no more than its calendar."""
+    series = ["group_id", "event_name"]
+    held = F.to_date("event_start_time")
+    counted = (events.select(*series, held.alias("held_on"), F.explode("rsvps").alias("r"))
+               .groupBy(*series, "held_on", F.to_date(epoch_to_timestamp("r.when")).alias("answered_on"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    occurrences = events.select(*series, held.alias("start_date"), F.lit(0).alias("occurrence"))
+    nearest = nearest_date_match(counted, occurrences, series, "answered_on", "start_date", "occurrence", grace_days=1)
+    drift = F.when(~F.col("match_date").eqNullSafe(F.col("held_on")), F.col("n")).otherwise(0)
+    parts = counted.select("group_id", "n", F.lit(0).alias("m"), F.lit(0).alias("d")).unionByName(
+        nearest.select("group_id", F.lit(0).alias("n"), F.col("n").alias("m"), drift.alias("d")))
+    sums = parts.groupBy("group_id").agg(F.sum("n").alias("answers"), F.sum("m").alias("matched"), F.sum("d").alias("drifted"))
+    return sums.withColumn("drift_share", F.col("drifted") / F.nullif("matched", F.lit(0)))

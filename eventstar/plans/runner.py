@@ -24,7 +24,7 @@ from ..session import shared_dir
 from ..settings import Settings
 from ..sources.readers import Sources
 from ..sources.sinks import KeyedTable, overwrite_table, publish_view
-from . import bi, dims, enriched, facts, incremental, staging
+from . import bi, dims, enriched, facts, incremental, quality, staging
 from .model import BI_VIEWS, ENRICHED_TABLES, MART_TABLES, STAGING_TABLES, Build
 
 MONTH = "event_start_month"
@@ -270,12 +270,12 @@ def scheduled_run(spark: SparkSession, sources: Sources, root: str, settings: Se
     return {name: build.dataset(name) for name in KEYED}
 
 
-def incremental_run(spark: SparkSession, sources: Sources, root: str, load_from: dt.datetime,
-                    settings: Settings | None = None) -> DataFrame:
+def apply_new_load(spark: SparkSession, sources: Sources, root: str, load_from: dt.datetime,
+                   settings: Settings | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, int]]:
     """Two scheduled runs over tables kept under ``root``: a first one over the rows delivered
     before ``load_from``, unless tables are already stored there, and one that merges the rest.
-    Marts are rebuilt after each and the BI views published over the last ones. One row for each
-    keyed table and mart with its rows before and after, and how many rows were merged."""
+    Marts are rebuilt after each and the BI views published over the last ones. Returns the keyed
+    tables and marts before and after, and how many rows were merged into each keyed table."""
     cut = F.lit(load_from).cast("timestamp")
     s = sources
     stored = {name: table.read() for name, table in keyed_tables(spark, root, KEYED).items() if table.exists()}
@@ -283,12 +283,18 @@ def incremental_run(spark: SparkSession, sources: Sources, root: str, load_from:
         earlier = Sources(*(x.where(F.col("ingested_at") < cut) for x in (s.events, s.groups, s.users, s.venues)))
         stored = scheduled_run(spark, earlier, root, settings)
     merged: dict[str, int] = {}
-    before = stored | marts_from_tables(stored, settings)
     new = scheduled_run(spark, s, root, settings, merged)
     marts = {name: write_table(spark, name, df, f"{root}/{name}") for name, df in marts_from_tables(new, settings).items()}
     for view in BI_VIEWS:
         publish_view(bi.bi_view(view, marts[bi.BI_SOURCES[view]]), view)
-    after = new | marts
+    return stored | marts_from_tables(stored, settings), new | marts, merged
+
+
+def incremental_run(spark: SparkSession, sources: Sources, root: str, load_from: dt.datetime,
+                    settings: Settings | None = None) -> DataFrame:
+    """``apply_new_load``, reported as one row for each keyed table and mart with its rows before
+    and after, and how many rows were merged."""
+    before, after, merged = apply_new_load(spark, sources, root, load_from, settings)
     count = F.count(F.lit(1))
     return reduce(DataFrame.unionByName, (
         before[name].agg(count.alias("rows_before")).select(
@@ -297,6 +303,24 @@ def incremental_run(spark: SparkSession, sources: Sources, root: str, load_from:
         for name in (*KEYED, *MART_TABLES)))
 
 
+def production_run(spark: SparkSession, sources: Sources, root: str, load_from: dt.datetime, now: dt.datetime,
+                   settings: Settings | None = None) -> DataFrame:
+    """The whole scheduled job: source freshness, the new load, marts and views, then every declared
+    check on the tables as the run leaves them. One row per check; nothing that fails stops it.
+
+    Models that are not kept between runs are checked over all source rows."""
+    shared_dir(spark)
+    s = sources
+    fresh = quality.freshness_checks(quality.source_freshness(s.events, s.groups, s.users, s.venues, now)).checkpoint()
+    _, tables, _ = apply_new_load(spark, s, root, load_from, settings)
+    build = Build(s, settings)
+
+    def table(name: str) -> DataFrame:
+        return spark.table(name) if name in BI_VIEWS else tables[name] if name in tables else build.dataset(name)
+
+    return fresh.unionByName(quality.run_checks(table, quality.ALL_CHECKS))
+
+
 # ----------------------------------------------------------------------------- drift
 DRIFT_KEYS = {
     "stg_events": "event_id", "stg_event_rsvps": "user_event_key", "stg_groups": "group_id", "stg_users": "user_id",

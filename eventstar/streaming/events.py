@@ -68,7 +68,7 @@ class EventTableStream:
             if None in months:
                 in_months = in_months | F.col(MONTH).isNull()
             affected = received.where(in_months).drop(MONTH, BATCH)
-            table = staging.stg_events(affected).withColumn(MONTH, F.trunc("event_start_time", "month"))
+            table = self._rows(staging.stg_events(affected))
             (table.hint("rebalance", MONTH).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.table_path))
         if self.stop_after is not None and batch_id >= self.stop_after:
@@ -102,12 +102,24 @@ class EventTableStream:
         self.run(path, max_files_per_trigger)
 
     def table(self) -> DataFrame:
-        """The keyed event table in stg_events columns."""
-        return self.spark.read.schema(self._schema()).parquet(self.table_path).select(*staging.STG_EVENT_COLUMNS)
+        """The table kept by the stream, without its storage-only month."""
+        return self.spark.read.schema(self._schema()).parquet(self.table_path).drop(MONTH)
+
+    def _rows(self, events: DataFrame) -> DataFrame:
+        """The table's rows for some staged events, with their start month."""
+        return events.withColumn(MONTH, F.trunc("event_start_time", "month"))
 
     def _schema(self) -> StructType:
-        events = staging.stg_events(raw.raw_events(self.spark.createDataFrame([], EVENTS)))
-        return events.withColumn(MONTH, F.trunc("event_start_time", "month")).schema
+        return self._rows(staging.stg_events(raw.raw_events(self.spark.createDataFrame([], EVENTS)))).schema
+
+
+class AnswerTableStream(EventTableStream):
+    """The same stream for the flattened answers: a batch re-flattens the months it touches, so
+    answers follow their event to its new id. A month never loses answers, so every month
+    that had some is overwritten."""
+
+    def _rows(self, events: DataFrame) -> DataFrame:
+        return staging.stg_event_rsvps(super()._rows(events), extra=(MONTH,))
 
 
 def source_glob(source_dir: str, name: str = "events_raw") -> str:
