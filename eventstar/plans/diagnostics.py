@@ -33,14 +33,16 @@ def repeated_metric_signatures(attendance: DataFrame, min_events: int = 5) -> Da
 
 
 def _orphans(kind: str, refs: DataFrame, known: DataFrame) -> DataFrame:
-    """refs: one row per reference (column ``ref``, non-NULL); known: ids of the source."""
+    """refs: one row per reference (column ``ref``, non-NULL); known: ids of the source.
+    References are counted per id first, so a busy id meets its source as one row."""
     ids = known.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    marked = refs.join(ids, refs["ref"] == ids["_known"], "left")
+    counted = refs.groupBy("ref").agg(F.count(F.lit(1)).alias("n"))
     orphan = F.col("_known").isNull()
-    return marked.agg(
-        F.count(F.when(orphan, F.lit(1))).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("ref"))).alias("orphan_ids"),
-        F.count(F.lit(1)).alias("total_rows"),
+    none = F.lit(0).cast("long")
+    return counted.join(ids, counted["ref"] == ids["_known"], "left").agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), none).alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_ids"),
+        F.coalesce(F.sum("n"), none).alias("total_rows"),
     ).select(F.lit(kind).alias("reference_kind"), "orphan_rows", "orphan_ids", "total_rows")
 
 
