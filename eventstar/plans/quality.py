@@ -148,10 +148,12 @@ def unique_combination_failures(df: DataFrame, model: str, columns: str) -> Data
 
 
 def relationship_failures(child: DataFrame, model: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL value is absent from the parent column."""
+    """Child rows whose non-NULL value is absent from the parent column. Rows are counted per
+    value first, so a busy value meets its parent as one row."""
     keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
-    orphans = child.where(F.col(column).isNotNull()).join(keys, child[column] == keys["_parent_key"], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("n")).select(*_row(model, column, "relationships", F.col("n")))
+    counted = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = counted.join(keys, counted["_value"] == keys["_parent_key"], "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")).select(*_row(model, column, "relationships", F.col("n")))
 
 
 def with_status(df: DataFrame) -> DataFrame:
