@@ -76,9 +76,9 @@ def project_events_with_venues(joined: DataFrame, keep_answers: bool = False, ex
     return joined.select(*cols)
 
 
-def ordered_answers(rsvps: str) -> Column:
-    """An event's RSVP array ordered for picking each user's latest answer: by user, then
-    answer second descending (NULL last), then response and guests ascending (NULL first).
+def ordered_answers(rsvps: str, latest_first: bool = True) -> Column:
+    """An event's RSVP array ordered for picking each user's latest (or earliest) answer: by user,
+    then answer second (NULL last either way), then response and guests ascending (NULL first).
 
     Because an ``event_id`` names exactly one staged row, all answers of an
     (event, user) pair sit in that row's array, so no shuffle is needed to dedupe them.
@@ -87,7 +87,7 @@ def ordered_answers(rsvps: str) -> Column:
     shaped = F.transform(F.col(rsvps), lambda r: F.struct(
         r["user_id"].alias("user_id"),
         second(r).isNull().alias("no_time"),
-        (-second(r)).alias("neg_second"),
+        (-second(r) if latest_first else second(r)).alias("rank"),
         r["response"].alias("response"),
         r["guests"].alias("guests"),
         second(r).alias("second"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_to_timestamp
 from ..operators.nearest import nearest_date_match
+from .enriched import ordered_answers
+
 
 def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
@@ -90,26 +92,34 @@ def series_occurrences(events: DataFrame) -> DataFrame:
             ))
 
 
-def response_change_summary(rsvps: DataFrame) -> DataFrame:
-    """How members change answers: per (event, member) with at least two answers, the first
+def response_change_summary(events: DataFrame) -> DataFrame:
+    """How members change answers: per event and member with at least two answers, the first
     and the final response; one row per pair that occurs, with its count.
 
-    First and final are picked by answer time (a NULL time is neither), ties by the
-    remaining columns ascending with NULLs first, through grouped ``min`` over structs,
-    which combine map-side."""
-    t = F.col("rsvp_last_modified_at")
-    rest = [F.col(c) for c in ("event_id_clean", "rsvp_response", "rsvp_guests", "user_event_key", "event_created_at")]
-    earliest = F.struct(t.isNull().alias("n"), t.alias("t"), *rest)
-    latest = F.struct(t.isNull().alias("n"), (-F.unix_micros(t)).alias("t"), *rest)
-    per_pair = (rsvps.where(F.col("user_id").isNotNull())
-                .groupBy("event_id", "user_id")
-                .agg(F.count(F.lit(1)).alias("answers"), F.min(earliest).alias("first"), F.min(latest).alias("final"))
-                .where(F.col("answers") >= 2))
-    pairs = per_pair.groupBy(F.col("first.rsvp_response").alias("first_response"),
-                             F.col("final.rsvp_response").alias("final_response")).agg(F.count(F.lit(1)).alias("pairs"))
+    First and final are picked by answer second (a NULL time is neither), ties by response and
+    guests ascending with NULLs first. An event's answers all sit in its own row, so both are
+    picked there and only the counts of pairs are shuffled."""
+    known = events.select(F.filter("rsvps", lambda r: r["user_id"].isNotNull()).alias("rsvps"))
+    ordered = known.select(ordered_answers("rsvps", latest_first=False).alias("oldest"), ordered_answers("rsvps").alias("newest"))
+    picked = ordered.select(_first_of_several("oldest").alias("first"), _first_of_several("newest").alias("final"))
+    both = F.zip_with("first", "final", lambda a, b: F.struct(a["response"].alias("first_response"),
+                                                              b["response"].alias("final_response")))
+    pairs = (picked.select(F.explode(both).alias("p")).groupBy("p.first_response", "p.final_response")
+             .agg(F.count(F.lit(1)).alias("pairs")))
     return pairs.withColumn("changed", ~F.col("first_response").eqNullSafe(F.col("final_response")))
 
 
+def _first_of_several(ordered: str) -> Column:
+    """The first answer of each user with at least two, from an array ordered by user."""
+    arr = F.col(ordered)
+
+    def first_with_next(x: Column, i: Column) -> Column:
+        other_before = (i == 0) | (F.get(arr, i - 1)["user_id"] != x["user_id"])
+        return other_before & (F.get(arr, i + 1)["user_id"] == x["user_id"])
+
+    return F.filter(arr, first_with_next)
+
+
 def approx_distinct_respondents_by_group(event_rsvps: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct members answering each group's events, with the exact answer count.
 

@@ -71,7 +71,7 @@ def test_response_changes(build):
             first = min(rows, key=lambda r: order(r, False))["rsvp_response"]
             final = min(rows, key=lambda r: order(r, True))["rsvp_response"]
             expected[(first, final)] += 1
-    got = {(r["first_response"], r["final_response"]): r for r in reports.response_change_summary(build.stg_event_rsvps).collect()}
+    got = {(r["first_response"], r["final_response"]): r for r in reports.response_change_summary(build.stg_events).collect()}
     assert {k: v["pairs"] for k, v in got.items()} == dict(expected)
     assert all(v["changed"] == (k[0] != k[1]) for k, v in got.items())
 
