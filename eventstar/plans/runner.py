@@ -67,8 +67,7 @@ def full_refresh(spark: SparkSession, sources: Sources, root: str, settings: Set
     counts = []
     for layer, names in (("staging", STAGING_TABLES), ("enriched", ENRICHED_TABLES), ("mart", MART_TABLES)):
         for name in names:
-            stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build)
-            build.__dict__[name] = stored
+            stored = store_dataset(spark, name, build, root)
             counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
                           .select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "rows"))
     for view in BI_VIEWS:
@@ -78,6 +77,33 @@ def full_refresh(spark: SparkSession, sources: Sources, root: str, settings: Set
     return reduce(DataFrame.unionByName, counts)
 
 
+def store_dataset(spark: SparkSession, name: str, build: Build, root: str) -> DataFrame:
+    """Write one model of ``build`` under ``root``; models built from it then read the stored table.
+
+    Enriched events are stored with each member's latest answer beside them (column ``answers``),
+    so that the three answer models pick those once."""
+    if name == "int_events_with_venues":
+        build.__dict__["events_with_answers"] = write_table(spark, name, build.events_with_answers, f"{root}/{name}", build)
+        stored = build.events_with_answers.drop("answers")
+    else:
+        stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build)
+    build.__dict__[name] = stored
+    return stored
+
+
+# What most other tables are built from.
+SHARED_TABLES = {"stg_events", "int_events_with_venues", "int_user_memberships_with_groups"}
+
+
+def stored_build(spark: SparkSession, sources: Sources, root: str, names: set[str], settings: Settings | None = None) -> Build:
+    """A build in which the tables ``names``, and those that most others are built from, are stored under ``root``."""
+    build = Build(sources, settings)
+    for name in (*STAGING_TABLES, *ENRICHED_TABLES, *MART_TABLES):
+        if name in names | SHARED_TABLES:
+            store_dataset(spark, name, build, root)
+    return build
+
+
 # ----------------------------------------------------------------------------- keyed tables
 KEYED = {
     "stg_events": ["event_id"],
@@ -177,7 +203,11 @@ def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources,
                 merged[name] = rows.count()
             new[name] = tables[name].upsert(rows, **kw)
 
-    upsert("stg_events", lambda: after_watermark(b.stg_events, tables["stg_events"].read(), "event_created_at"))
+    def new_events() -> DataFrame:
+        stored = tables["stg_events"].read()
+        return after_watermark(staging.stg_events(staging.with_newer_occurrences(b.raw_events, stored)), stored, "event_created_at")
+
+    upsert("stg_events", new_events)
     upsert("stg_event_rsvps", lambda: staging.stg_event_rsvps(
         after_watermark_floored(new["stg_events"], tables["stg_event_rsvps"].read(), "event_created_at")),
         reject_duplicate_matches=True)

@@ -10,6 +10,7 @@ from ..functions.keys import surrogate_key
 from ..functions.text import clean_description
 from ..operators.dedup import ascending_nulls_first, latest_delivery, number_duplicates
 from ..operators.nearest import nearest_date_match
+from ..operators.watermark import after_watermark
 
 # The four fields that identify an event occurrence, and the text standing for each when NULL.
 EVENT_IDENTITY = [
@@ -53,6 +54,16 @@ def stg_events(raw: DataFrame) -> DataFrame:
     return identify_events(number_duplicates(raw, identity_keys(), order)).select(*STG_EVENT_COLUMNS)
 
 
+def with_newer_occurrences(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The raw rows that have a row newer than all of ``stored`` among those they are numbered with.
+
+    Numbering them gives the newer rows the ids they would get among all rows, so a small load
+    does not number the whole history again."""
+    identity = F.xxhash64(*identity_keys()).alias("_identity")
+    newer = after_watermark(raw, stored, "event_created_at").select(identity).distinct()
+    return raw.select("*", identity).join(newer, "_identity", "left_semi").drop("_identity")
+
+
 def unnumbered_events(raw: DataFrame) -> DataFrame:
     """``stg_events`` for results that show no event id: one row per raw row, no shuffle.
 

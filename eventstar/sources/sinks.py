@@ -1,10 +1,10 @@
 """Sinks: views, rebuilt tables, partitioned tables, and keyed tables with upsert.
 
-A keyed table is a folder of numbered versions (``v000001``, ...), each a complete
-Parquet table. An upsert reads the current version and writes the next one, so no
-job ever overwrites the files it reads; a version counts once its ``_SUCCESS``
-marker exists, so a failed write leaves the previous version current. One writer
-per table is assumed.
+A keyed table is a folder of numbered versions (``v000001``, ...). An upsert writes the
+partitions it touches to the next version and takes the others from where they are, so
+no job ever overwrites the files it reads. The file that lists a version's partitions is
+written last: a failed write leaves the previous version current. One writer per table
+is assumed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEMA_FILE = "_schema.json"
+VERSION_FILE = "_version.json"  # a version's columns and partitions
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -79,54 +80,50 @@ class KeyedTable:
     """A Parquet table kept between runs, changed only by upserts."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: tuple | None = None):
-        """``partition`` is an optional (name, Column) storage-only partition column,
-        added on write and dropped on read."""
+        """``partition`` is an optional (name, Column) storage-only partition column, added on write
+        and dropped on read. It must follow from the key: a key never moves to another partition."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition = partition
 
     # -- file system access through Hadoop, so any shared store works --------------
-    def _fs(self):
+    def _file(self, *names: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(conf), jvm
+        path = jvm.org.apache.hadoop.fs.Path("/".join((self.path, *names)))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        root, fs, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    done.append(int(name[1:]))
-        return sorted(done)
-
-    # An empty partitioned version has no data file to read its schema from, so the
-    # schema is kept beside the data as JSON.
-    def _write_schema(self, path: str, schema) -> None:
-        _, fs, jvm = self._fs()
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}"), True)
-        out.write(bytearray(schema.json().encode("utf-8")))
-        out.close()
+    def _folders(self, *names: str) -> list[str]:
+        path, fs = self._file(*names)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
 
-    def _read_schema(self, path: str):
-        _, fs, jvm = self._fs()
-        file = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
-        if not fs.exists(file):
-            return None
-        stream = fs.open(file)
+    def _numbers(self) -> list[int]:
+        return [int(name[1:]) for name in self._folders() if name[0] == "v" and name[1:].isdigit()]
+
+    def versions(self) -> list[int]:
+        """The committed versions, oldest first."""
+        def committed(n: int) -> bool:
+            path, fs = self._file(f"v{n:06d}", VERSION_FILE)
+            return fs.exists(path)
+        return [n for n in self._numbers() if committed(n)]
+
+    def _describe(self, n: int) -> tuple[T.StructType, dict[str, str]]:
+        """A version's columns, and for each of its partitions the version that wrote it."""
+        path, fs = self._file(f"v{n:06d}", VERSION_FILE)
+        stream = fs.open(path)
         try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            told = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
+        return T.StructType.fromJson(told["schema"]), told["partitions"]
 
-    def _version_path(self, n: int) -> str:
-        return f"{self.path}/v{n:06d}"
+    def _commit(self, version: str, schema: T.StructType, partitions: dict[str, str]) -> None:
+        draft, fs = self._file(version, f"{VERSION_FILE}.draft")
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps({"schema": schema.jsonValue(), "partitions": partitions}).encode("utf-8")))
+        out.close()
+        if not fs.rename(draft, self._file(version, VERSION_FILE)[0]):
+            raise OSError(f"could not commit {version} of {self.path}")
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -135,22 +132,23 @@ class KeyedTable:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"keyed table {self.path} has no committed version")
-        path = self._version_path(versions[-1])
-        schema = self._read_schema(path)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(path)
-        return df.drop(self.partition[0]) if self.partition else df
+        return self._read(*self._describe(versions[-1]))
 
-    def _write(self, df: DataFrame) -> DataFrame:
-        versions = self.versions()
-        n = (versions[-1] + 1) if versions else 1
+    def _read(self, schema: T.StructType, partitions: dict[str, str]) -> DataFrame:
+        paths = [f"{self.path}/{version}/{part}".rstrip("/") for part, version in sorted(partitions.items())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _write(self, df: DataFrame, kept: dict[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """Commit ``df`` and the partitions ``kept`` from earlier versions as the next version."""
+        version = f"v{max(self._numbers(), default=0) + 1:06d}"
         if self.partition:
             name, column = self.partition
-            stored = df.withColumn(name, column)
-            write_partitioned(stored, self._version_path(n), [name])
-            self._write_schema(self._version_path(n), stored.schema)
+            write_partitioned(df.withColumn(name, column), f"{self.path}/{version}", [name])
+            written = [folder for folder in self._folders(version) if folder.startswith(f"{name}=")]
         else:
-            overwrite_table(df, self._version_path(n))
+            overwrite_table(df, f"{self.path}/{version}")
+            written = [""]
+        self._commit(version, schema or df.schema, (kept or {}) | dict.fromkeys(written, version))
         return self.read()
 
     def replace(self, df: DataFrame) -> DataFrame:
@@ -158,10 +156,38 @@ class KeyedTable:
         return self._write(df)
 
     def upsert(self, batch: DataFrame, reject_duplicate_matches: bool = False) -> DataFrame:
-        """Merge ``batch`` on the table's keys and commit the result as the next version."""
-        if not self.exists():
+        """Merge ``batch`` on the table's keys and commit the result as the next version.
+
+        Of a partitioned table only the partitions that the batch touches are read and written,
+        unless the batch brings other columns."""
+        versions = self.versions()
+        if not versions:
             return self._write(batch)
-        target = self.read()
+        schema, kept = self._describe(versions[-1])
+        touched = kept
+        same_columns = _types(schema) == _types(batch.schema)
+        if self.partition and same_columns:
+            name, column = self.partition
+            values = [r[0] for r in batch.select(column.cast("string")).distinct().collect()]  # names of partitions, not rows
+            if not values:
+                return self._read(schema, kept)
+            folders = {f"{name}={NO_VALUE if v is None else v}" for v in values}
+            touched = {part: version for part, version in kept.items() if part in folders}
+        target = self._read(schema, touched)
         if reject_duplicate_matches and duplicate_matched_keys(target, batch, self.keys).limit(1).count():
             raise DuplicateKeyError(f"several batch rows share a key already stored in {self.path}")
-        return self._write(merge_rows(target, batch, self.keys))
+        untouched = {part: version for part, version in kept.items() if part not in touched}
+        return self._write(merge_rows(target, batch, self.keys), untouched, schema if same_columns else None)
+
+    def superseded(self) -> list[str]:
+        """Folders under the table that its current version does not read. They stay for readers of
+        earlier versions; whoever runs the table may delete them when there are none."""
+        versions = self.versions()
+        used = set(self._describe(versions[-1])[1].items()) if versions else set()
+        parts = [(part, f"v{n:06d}") for n in versions
+                 for part in ([""] if not self.partition else self._folders(f"v{n:06d}"))]
+        return [f"{self.path}/{version}/{part}".rstrip("/") for part, version in parts if (part, version) not in used]
+
+
+def _types(schema: T.StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields}

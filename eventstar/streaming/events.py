@@ -2,15 +2,17 @@
 
 Each micro-batch:
 
-1. stores its raw rows under ``raw/event_start_month=.../batch_id=...`` (an overwrite of
-   exactly that batch's folders, so a replayed batch writes the same files again);
-2. recomputes the staged events of every start month the batch touched from all raw
-   rows received so far in those months, and overwrites just those month partitions
-   of the table.
+1. stores its raw rows under ``raw/event_start_month=.../series_bucket=.../batch_id=...`` (an
+   overwrite of exactly that batch's folders, so a replayed batch writes the same files again);
+2. recomputes the staged events of every partition the batch touched from all raw rows
+   received so far in those partitions, and overwrites just those of the table.
+
+A partition is a start month; events without a start time are spread over buckets by group
+and name instead of sharing one partition that only grows.
 
 Event ids number rows that agree on group, name, start time and raw description, so a
-late row can change the numbers of rows received earlier; recomputing whole months
-(the start time is part of the identity, so a group never spans months) leaves no
+late row can change the numbers of rows received earlier; recomputing whole partitions
+(all they depend on is part of the identity, so equal rows never span two) leaves no
 stale id behind. Progress is recorded in the stream's checkpoint; because both writes
 are idempotent, a batch replayed after a crash is applied exactly once in effect.
 """
@@ -28,13 +30,22 @@ from ..plans import raw, staging
 from ..sources.schemas import EVENTS
 
 MONTH = "event_start_month"
+BUCKET = "series_bucket"
 BATCH = "batch_id"
+BUCKETS = 64  # for events without a start time
 
 
 class StopAfterBatch(RuntimeError):
     """Raised inside a micro-batch to stop the stream once its writes are done."""
 
 
+def with_partition(events: DataFrame) -> DataFrame:
+    """Add the start month and, for events that have none, a bucket by group and name."""
+    series = staging.identity_keys()[:2]
+    bucket = F.when(F.col("event_start_time").isNull(), F.pmod(F.xxhash64(*series), F.lit(BUCKETS)).cast("int")).otherwise(0)
+    return events.withColumn(MONTH, F.trunc("event_start_time", "month")).withColumn(BUCKET, bucket)
+
+
 class EventTableStream:
     """The stream's folders: raw rows, the keyed table and the checkpoint, under ``root``."""
 
@@ -55,29 +66,26 @@ class EventTableStream:
         return reader.parquet(path)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (raw.raw_events(batch)
-                .withColumn(MONTH, F.trunc("event_start_time", "month"))
-                .withColumn(BATCH, F.lit(batch_id)))
+        rows = with_partition(raw.raw_events(batch)).withColumn(BATCH, F.lit(batch_id))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH, BATCH).parquet(self.raw_path))
-        # The touched months: at most one per calendar month, never the rows themselves.
-        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-        if months:
-            received = self.spark.read.parquet(self.raw_path)
-            in_months = F.col(MONTH).isin([m for m in months if m is not None])
-            if None in months:
-                in_months = in_months | F.col(MONTH).isNull()
-            affected = received.where(in_months).drop(MONTH, BATCH)
-            table = self._rows(staging.stg_events(affected))
-            (table.hint("rebalance", MONTH).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(self.table_path))
+         .partitionBy(MONTH, BUCKET, BATCH).parquet(self.raw_path))
+        # The touched partitions: at most one per calendar month and bucket, never the rows themselves.
+        touched = [tuple(r) for r in rows.select(MONTH, BUCKET).distinct().collect()]
+        if touched:
+            received = self.spark.read.schema(rows.schema).parquet(self.raw_path)
+            affected = received.where(
+                F.col(MONTH).isin([month for month, _ in touched if month is not None])
+                | (F.col(MONTH).isNull() & F.col(BUCKET).isin([bucket for month, bucket in touched if month is None])))
+            table = self._rows(staging.stg_events(affected.drop(MONTH, BUCKET, BATCH)))
+            (table.hint("rebalance", MONTH, BUCKET).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, BUCKET).parquet(self.table_path))
         if self.stop_after is not None and batch_id >= self.stop_after:
             raise StopAfterBatch(f"stopped after micro-batch {batch_id}")
 
     def start(self, path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Process everything available now, in micro-batches, and stop."""
         nothing = self.spark.createDataFrame([], self._schema())
-        nothing.write.mode("append").partitionBy(MONTH).parquet(self.table_path)  # a source without rows leaves a table too
+        nothing.write.mode("append").partitionBy(MONTH, BUCKET).parquet(self.table_path)  # a source without rows leaves a table too
         return (self.source(path, max_files_per_trigger).writeStream
                 .foreachBatch(self.apply_batch)
                 .option("checkpointLocation", self.checkpoint)
@@ -102,24 +110,24 @@ class EventTableStream:
         self.run(path, max_files_per_trigger)
 
     def table(self) -> DataFrame:
-        """The table kept by the stream, without its storage-only month."""
-        return self.spark.read.schema(self._schema()).parquet(self.table_path).drop(MONTH)
+        """The table kept by the stream, without its storage-only columns."""
+        return self.spark.read.schema(self._schema()).parquet(self.table_path).drop(MONTH, BUCKET)
 
     def _rows(self, events: DataFrame) -> DataFrame:
-        """The table's rows for some staged events, with their start month."""
-        return events.withColumn(MONTH, F.trunc("event_start_time", "month"))
+        """The table's rows for some staged events, with their partition."""
+        return with_partition(events)
 
     def _schema(self) -> StructType:
         return self._rows(staging.stg_events(raw.raw_events(self.spark.createDataFrame([], EVENTS)))).schema
 
 
 class AnswerTableStream(EventTableStream):
-    """The same stream for the flattened answers: a batch re-flattens the months it touches, so
-    answers follow their event to its new id. A month never loses answers, so every month
+    """The same stream for the flattened answers: a batch re-flattens the partitions it touches,
+    so answers follow their event to its new id. A partition never loses answers, so every one
     that had some is overwritten."""
 
     def _rows(self, events: DataFrame) -> DataFrame:
-        return staging.stg_event_rsvps(super()._rows(events), extra=(MONTH,))
+        return staging.stg_event_rsvps(super()._rows(events), extra=(MONTH, BUCKET))
 
 
 def source_glob(source_dir: str, name: str = "events_raw") -> str:
