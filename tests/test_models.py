@@ -22,6 +22,11 @@ def test_events_differing_only_in_creation_get_separate_ids(spark):
     assert len(ids) == 3 and len(set(ids)) == 3
 
 
+def test_a_name_like_the_text_for_null_gets_its_own_id(spark):
+    rows = Build(sources(spark, events=[event(name="ename_null"), event(name=None), event(name=None)])).stg_events.collect()
+    assert len({r["event_id"] for r in rows}) == 3
+
+
 def test_event_without_answers_counts_zero(spark):
     b = build(spark, events=[event(rsvps=None, rsvp_limit=10), event(rsvps=[], rsvp_limit=10, name="Other")],
               venues=[venue()])

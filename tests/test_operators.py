@@ -27,6 +27,13 @@ def test_number_duplicates(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("b", 1, 1)]
 
 
+def test_copies_beyond_one_block(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "COPY_BLOCK", 10)
+    df = spark.createDataFrame([("a", 25, 4), ("b", 10, 1), ("c", 1, 7)], f"g string, {dedup.COPIES} long, first long")
+    got = sorted(tuple(r) for r in dedup.expand_copies(df, "first").collect())
+    assert got == [("a", n) for n in range(4, 29)] + [("b", n) for n in range(1, 11)] + [("c", 7)]
+
+
 def test_latest_per_key_breaks_ties_ascending_nulls_first(spark):
     df = spark.createDataFrame([(1, 5, "b"), (1, 5, None), (1, 4, "a"), (2, None, "z"), (None, 1, "n")],
                                "k int, t int, v string")

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventstar.plans import reports
 from eventstar.plans.model import Build
@@ -37,6 +38,15 @@ def test_respondent_estimates_within_five_percent(build):
         assert got[g]["answers"] == answers[g]
 
 
+def test_respondent_estimates_of_many_small_groups(spark):
+    sizes = spark.range(20_000).select(F.col("id").cast("string").alias("group_id"), (F.col("id") % 40 + 1).alias("size"))
+    answers = sizes.select("group_id", "size", F.explode(F.sequence(F.lit(1), "size")).alias("n")).select(
+        "group_id", "size", F.concat_ws("-", "group_id", "n").alias("user_id"))
+    found = reports.approx_distinct_respondents_by_group(answers).join(sizes, "group_id")
+    assert found.count() == 20_000
+    assert found.where(F.abs(F.col("respondents_estimate") - F.col("size")) > 0.05 * F.col("size")).count() == 0
+
+
 def test_lead_quantiles_within_rank_error(build):
     by_year = defaultdict(list)
     for r in build.fact_rsvps.select("event_date", "minutes_from_rsvp_to_event").collect():

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from builders import event, ms, sources
 from support import diff_rows, spark_rows
 
 from eventstar.plans.model import Build
@@ -41,3 +42,14 @@ def test_stream_of_one_file(spark, data_dir):
     stream = EventTableStream(spark, tempfile.mkdtemp(prefix="eventstar-stream-"))
     stream.run(source_glob(source))
     assert not diff_rows(spark_rows(stream.table()), spark_rows(Build.from_dir(spark, source).stg_events))
+
+
+def test_events_without_a_start_rewrite_only_their_own_bucket(spark):
+    first = [event(name=f"Series {k}", description=None)[:4] + (None,) + event()[5:] for k in range(8)] + [event(time=ms("2020-03-01"))]
+    stream = EventTableStream(spark, tempfile.mkdtemp(prefix="eventstar-stream-"))
+    stream.apply_batch(sources(spark, events=first).events, 0)
+    before = set(stream.table().inputFiles())
+    stream.apply_batch(sources(spark, events=first[:1]).events, 1)
+    after = stream.table()
+    assert len(before - set(after.inputFiles())) == 1
+    assert not diff_rows(spark_rows(after), spark_rows(Build(sources(spark, events=first + first[:1])).stg_events))
