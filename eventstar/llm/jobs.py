@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import bpe, language, mixing, quality, simhash, substrings, token_files, toxicity, vectors
-from eventstar.session import new_run_dir
+from eventstar.llm import bpe, exact, language, mixing, quality, resampling, simhash, substrings, token_files, toxicity, vectors
+from eventstar.session import new_run_dir, shared_dir
 
 MIX_WEIGHTS, MIX_MOST = (5, 2, 1), 3.0
 END_OF_TEXT = 2
@@ -87,3 +87,17 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents")
     judged = quality.judge_quality(docs, quality.fit(docs, _read(spark, source_dir, "labels")))
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "score")
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which document of each text stays, and how many rows have that text."""
+    docs = _read(spark, source_dir, "documents")
+    shared_dir(spark)
+    digests = docs.select("doc_id", exact.text_digest(F.col("text")).alias("text_sha256")).checkpoint()
+    return exact.find_equal_digests(digests).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to use words as the benchmark texts do."""
+    return resampling.resample(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"),
+                               percent=10, fewest_words=20, seed=2024, longest=1, buckets=10_000)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -24,6 +25,7 @@ LOWER[65:91] += 32
 
 SLICE_BYTES = 1 << 20  # texts are worked on in slices of about this size
 HASH_BYTES = 1 << 16  # hashing keeps its arrays inside the CPU caches
+LONG_BYTES = 64  # spans from this length on are hashed one by one
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -101,21 +103,28 @@ UP, DOWN = _powers(FACTOR, HASH_BYTES), _powers(pow(FACTOR, -1, 1 << 64), HASH_B
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in order and do not overlap."""
+    """A 64-bit hash of the bytes of each span; spans are in order and do not overlap.
+
+    Short spans are hashed together as sums of powers. Some long strings of a regular build would
+    agree in such a sum, so spans from ``LONG_BYTES`` on get their XXH64.
+    """
     out = np.empty(len(starts), np.uint64)
+    long = ends - starts >= LONG_BYTES
+    for k in np.flatnonzero(long):
+        out[k] = xxhash.xxh64_intdigest(data[starts[k]:ends[k]])
+    short = np.flatnonzero(~long)
+    starts, ends = starts[short], ends[short]
     k = 0
-    while k < len(starts):
+    while k < len(short):
         begin = int(starts[k])
-        last = max(k + 1, int(np.searchsorted(ends, begin + HASH_BYTES - 1, "right")))
+        last = int(np.searchsorted(ends, begin + HASH_BYTES - 1, "right"))
         part = data[begin:ends[last - 1]]
-        up, down = (UP, DOWN) if len(part) < HASH_BYTES else (
-            _powers(FACTOR, len(part) + 1), _powers(pow(FACTOR, -1, 1 << 64), len(part) + 1))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=sums[1:])
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * UP[:len(part)], out=sums[1:])
         a, b = starts[k:last] - begin, ends[k:last] - begin
-        out[k:last] = (sums[b] - sums[a]) * down[a]
+        out[short[k:last]] = mix((sums[b] - sums[a]) * DOWN[a])
         k = last
-    return mix(out)
+    return out
 
 
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
