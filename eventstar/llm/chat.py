@@ -1,9 +1,9 @@
 """Chat transcripts as one text each, which can be read back exactly, with a loss mask.
 
-The template writes a turn as ``### role: text</turn>`` and a line break. Texts that hold a
-control string would be read back wrongly, so every turn is tried: it is written as it is and
-parsed again, and only if role or text come back different are its control strings escaped.
-Everything is built from DataFrame functions.
+The template writes a turn as ``### role: text</turn>`` and a line break. Every turn is tried: it is
+written as it is and parsed again. If role or text come back different, or hold what a reader could
+take for the start or the end of a turn, their control strings are escaped. So the marks of a turn
+stand nowhere in the result but around turns. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEAD, MIDDLE, END = "### ", ": ", "</turn>\n"
+MARKS = r"</turn>|(^|[\n\r])### "  # what looks like the border of a turn inside one
 # The parser turns each right side back into the left one; the backslash itself is doubled.
-ESCAPES = {"</turn>": "<\\/turn>", ":": "\\;"}
+ESCAPES = {"</turn>": "<\\/turn>", "### ": "#\\## ", ":": "\\;"}
 
 
 def _escape(text: Column) -> Column:
@@ -69,7 +70,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     plain, same = _write(F.col("role"), F.col("text")), F.array(F.struct("role", "text"))
     safe_role, safe_text = _escape(F.col("role")), _escape(F.col("text"))
-    fits = parse_turns(plain) == same
+    fits = (parse_turns(plain) == same) & ~F.col("role").rlike(MARKS) & ~F.col("text").rlike(MARKS)
     written = rows.select("conv_id", "turn", "role", "text", F.when(fits, F.col("role")).otherwise(safe_role).alias("shown_role"),
                           F.when(fits, F.col("text")).otherwise(safe_text).alias("shown_text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstar.llm.bpe import read_ranks
-from eventstar.llm.text import DOWN, LOWER, UP, Texts, find_words, hash_spans, mix, slices, spread
+from eventstar.llm.text import LOWER, PowerSums, Texts, find_words, hash_spans, slices
 from eventstar.llm.tokens import SPLIT_PATTERN, kept_in_worker
 
 SAMPLE = 500  # labelled documents of each language that training reads at most, by a hash of doc_id
-PIECE_BYTES = 12  # longer pieces of the vocabulary are left out
-WORD_BYTES = 32  # longer words are scored in parts of this length
 MEMO_WORDS = 500_000
-WORDS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 1 << 16
 LEAD_SHIFT = np.uint64(44)
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -34,7 +32,8 @@ NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 class Model(NamedTuple):
     languages: list[str]
     pieces: np.ndarray  # hashes of the pieces, ascending
-    chances: np.ndarray  # (pieces + 1, languages); the last row is for what is no piece
+    sizes: np.ndarray  # the lengths in bytes that pieces have
+    chances: np.ndarray  # (pieces, languages): the logarithm of each piece's probability
 
 
 def in_training(doc_id: Column) -> Column:
@@ -46,27 +45,34 @@ def fit(docs: DataFrame, ranks_path: str) -> Model:
     """Learn from at most ``SAMPLE`` documents of each value of ``lang``.
 
     The vocabulary's own merges cut the sample into pieces; their counts, with half a count
-    added to each piece, are the probabilities.
+    added to each piece, are the probabilities. Texts are cut where they lie: only the counts are gathered.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.filter(in_training(F.col("doc_id")) & F.col("lang").isNotNull()).select("doc_id", "lang")
               .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE).select("doc_id").distinct())
-    rows = docs.filter("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").collect()
     tokens = read_ranks(ranks_path)
-    encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
-                                 special_tokens={})
-    languages = sorted({r.lang for r in rows})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = None
+        for batch in batches:
+            encoding = encoding or tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, special_tokens={},
+                                                     mergeable_ranks={t: i for i, t in enumerate(tokens)})
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                ids, n = np.unique(encoding.encode_ordinary(" " + " ".join(_letters(text.as_py() or ""))), return_counts=True)
+                yield pa.record_batch({"lang": pa.repeat(lang, len(ids)), "piece": pa.array(ids, pa.int64()), "n": pa.array(n)})
+
+    found = (docs.filter("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+             .select("lang", "text").mapInArrow(count, "lang string, piece long, n long")
+             .groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect())
+    languages = sorted({r.lang for r in found})
     counts = np.full((len(tokens), len(languages)), 0.5)
-    for row in rows:
-        ids = encoding.encode_ordinary(" " + " ".join(_letters(row.text or "")))
-        np.add.at(counts[:, languages.index(row.lang)], ids, 1)
-    short = np.flatnonzero([len(t) <= PIECE_BYTES for t in tokens])
-    data = np.frombuffer(b"".join(tokens[k] for k in short), np.uint8)
-    ends = np.cumsum([len(tokens[k]) for k in short])
-    hashes = hash_spans(data, np.concatenate([[0], ends[:-1]]), ends)
+    for row in found:
+        counts[row.piece, languages.index(row.lang)] += row.n
+    sizes = np.array([len(t) for t in tokens])
+    ends = np.cumsum(sizes)
+    hashes = PowerSums(np.frombuffer(b"".join(tokens), np.uint8)).hashes(ends - sizes, ends)
     order = np.argsort(hashes)
-    chances = (counts / counts.sum(axis=0))[short][order]
-    return Model(languages, hashes[order], np.concatenate([chances, np.zeros((1, len(languages)))]))
+    return Model(languages, hashes[order], np.unique(sizes), np.log(counts / counts.sum(axis=0))[order])
 
 
 def _letters(text: str) -> list[str]:
@@ -75,31 +81,39 @@ def _letters(text: str) -> list[str]:
     return np.where(NOT_LETTERS[data], 32, LOWER[data]).astype(np.uint8).tobytes().decode().split()
 
 
-def forward(model: Model, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The log probability of each word in each language, over all ways to cut it into pieces.
-
-    ``words`` has the bytes of one word in each row, and ``sizes`` says how many count.
-    """
+def forward(model: Model, words: list[bytes]) -> np.ndarray:
+    """The log probability of each word in each language, over all ways to cut it into pieces."""
+    data = np.frombuffer(b"".join(words), np.uint8)
+    sizes = np.array([len(w) for w in words])
+    firsts = np.cumsum(sizes) - sizes
+    left = np.repeat(firsts + sizes, sizes) - np.arange(len(data))  # bytes from here to the end of the word
+    sums = PowerSums(data)
     leads = np.zeros(1 << 20, bool)
     leads[model.pieces >> LEAD_SHIFT] = True
-    order = np.argsort(-sizes, kind="stable")  # words that still go on come first
-    words, sizes = words[order], sizes[order]
-    sums = np.zeros((len(words), words.shape[1] + 1), np.uint64)
-    np.cumsum((words + np.uint64(1)) * UP[:words.shape[1]], axis=1, out=sums[:, 1:])
-    reach = np.zeros((int(sizes[0]) + 1, len(words), len(model.languages)))
-    reach[0] = 1
-    for end in range(1, len(reach)):
-        n = int(np.searchsorted(-sizes, -end, "right"))
-        for begin in range(max(0, end - PIECE_BYTES), end):
-            hashes = mix((sums[:n, end] - sums[:n, begin]) * DOWN[begin])
-            likely = np.flatnonzero(leads[hashes >> LEAD_SHIFT])  # most spans are no piece, and few of those get here
-            place = np.minimum(np.searchsorted(model.pieces, hashes[likely]), len(model.pieces) - 1)
-            right = model.pieces[place] == hashes[likely]
-            found, place = likely[right], place[right]
-            reach[end, found] += reach[begin, found] * model.chances[place]
-    out = np.empty((len(words), len(model.languages)))
-    out[order] = np.log(reach[sizes, np.arange(len(words))])
-    return out
+    begins, places, lengths = [], [], []
+    for size in model.sizes[model.sizes <= sizes.max()]:
+        begin = np.flatnonzero(left >= size)
+        hashes = sums.hashes(begin, begin + size)
+        likely = np.flatnonzero(leads[hashes >> LEAD_SHIFT])  # most spans are no piece, and few of those get here
+        place = np.minimum(np.searchsorted(model.pieces, hashes[likely]), len(model.pieces) - 1)
+        right = model.pieces[place] == hashes[likely]
+        begins.append(begin[likely[right]])
+        places.append(place[right])
+        lengths.append(np.full(int(right.sum()), size))
+    begin, place, length = map(np.concatenate, (begins, places, lengths))
+    word = np.repeat(np.arange(len(words)), sizes)[begin]
+    begin, end = begin + word, begin + word + length  # each word has one place more than bytes: its end
+    step = end - (firsts + np.arange(len(words)))[word]
+    order = np.lexsort((end, step))
+    begin, end, place, step = begin[order], end[order], place[order], step[order]
+    reach = np.full((len(data) + len(words), len(model.languages)), -np.inf)
+    reach[firsts + np.arange(len(words))] = 0
+    borders = np.searchsorted(step, np.arange(1, int(sizes.max()) + 2))
+    for a, b in zip(borders.tolist(), borders[1:].tolist()):  # all words advance by one byte
+        ways = reach[begin[a:b]] + model.chances[place[a:b]]
+        own = np.flatnonzero(np.concatenate([[True], end[a + 1:b] != end[a:b - 1]]))
+        reach[end[a:b][own]] = np.logaddexp.reduceat(ways, own, axis=0)
+    return reach[firsts + np.arange(len(words)) + sizes]
 
 
 class WordScores:
@@ -117,32 +131,26 @@ class WordScores:
         """The sum over each text's words; zeros for a text without letters."""
         data = np.where(NOT_LETTERS[texts.data], 32, LOWER[texts.data]).astype(np.uint8)
         words = find_words(Texts(data, texts.bounds))
-        parts = -(-(words.ends - words.starts) // WORD_BYTES)
-        starts = spread(np.zeros(len(parts), np.int64), parts) * WORD_BYTES + words.starts.repeat(parts)
-        ends = np.minimum(starts + WORD_BYTES, words.ends.repeat(parts))
-        distinct, place = np.unique(hash_spans(data, starts, ends), return_inverse=True)
+        distinct, place = np.unique(hash_spans(data, words.starts, words.ends), return_inverse=True)
         if len(self.known) + len(distinct) > MEMO_WORDS:
             self.forget()
         known = np.fromiter((self.known.get(x, -1) for x in distinct.tolist()), np.int64, len(distinct))
         if len(new := np.flatnonzero(known < 0)):
             example = np.empty(len(distinct), np.int64)
-            example[place] = np.arange(len(starts))
+            example[place] = np.arange(len(place))
             known[new] = np.arange(len(self.scores), len(self.scores) + len(new))
             self.known.update(zip(distinct[new].tolist(), known[new].tolist()))
+            starts, ends = words.starts[example[new]], words.ends[example[new]]
+            parts = np.unique(np.cumsum(ends - starts) // BYTES_AT_ONCE, return_index=True)[1][1:]
             self.scores = np.concatenate([self.scores, *(
-                self._score(data, starts[at], ends[at])
-                for at in np.split(example[new], range(WORDS_AT_ONCE, len(new), WORDS_AT_ONCE)))])
+                # each after a space, as the vocabulary's pieces have it
+                forward(self.model, [b" " + data[a:b].tobytes() for a, b in zip(own_starts, own_ends)])
+                for own_starts, own_ends in zip(np.split(starts, parts), np.split(ends, parts)))])
         out = np.zeros((len(texts.bounds) - 1, self.scores.shape[1]))
-        first = np.searchsorted(starts, texts.bounds)
-        if len(full := np.flatnonzero(np.diff(first))):
-            out[full] = np.add.reduceat(self.scores[known[place]], first[full], axis=0)
+        if len(full := np.flatnonzero(words.counts)):
+            out[full] = np.add.reduceat(self.scores[known[place]], words.first[full], axis=0)
         return out
 
-    def _score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Scores of some words, each after a space, as the vocabulary's pieces have it."""
-        letters = data[np.minimum(starts[:, None] + np.arange(WORD_BYTES), len(data) - 1)]
-        return forward(self.model, np.insert(letters, 0, 32, axis=1), ends - starts + 1)
-
 
 def _has_letter(part: pa.RecordBatch, texts: Texts) -> np.ndarray:
     """Whether each text has a letter of any script."""

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventstar.session import shared_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
+DRAWS = 32  # draws that are tried for each source
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -42,7 +45,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, se
 
     ``size`` is the number of words. A document is taken ``floor(rate)`` times for its source's
     rate ``target / source_size``, and once more with the rest of the rate as the chance. That
-    chance is drawn from a hash of ``doc_id`` and ``seed``, so reruns agree.
+    chance is drawn from a hash of ``doc_id`` and ``seed``, so reruns agree. A source of few
+    documents could miss its target by much: ``DRAWS`` draws are tried for each source, all in one
+    pass, and the one whose words come nearest to the target counts.
 
     * A NULL text has size 0. NULL is a source like any other, and so is the empty name.
     * Sources without any words have target 0, and their documents are not taken.
@@ -52,14 +57,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: float = 3.0, se
     Only one row for each source is ever gathered; the documents stay where they are if Spark
     finds those rows small enough to broadcast.
     """
-    added = ["size", "source_size", "target", "copies"]
-    sized = (docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")))
-    targets = source_targets(sized, weights, most).withColumnRenamed("source", "name")
+    shared_dir(docs.sparkSession)
+    own = docs.drop("size", "source_size", "target", "copies")
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rows = own.select(F.struct(*(own[c] for c in own.columns)).alias("row"), size.alias("size"))
+    sizes = rows.select("row.source", "row.doc_id", "size")
+    targets = source_targets(sizes, weights, most).withColumnRenamed("source", "name").checkpoint()
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return (sized.join(targets, sized.source.eqNullSafe(targets.name)).withColumn("copies", copies)
-            .select(*sized.columns, "source_size", "target", "copies"))
+
+    def copies(doc_id: Column, draw: Column) -> Column:
+        chance = F.pmod(F.xxhash64(doc_id, draw), F.lit(1 << 53)) / F.lit(float(1 << 53))
+        return F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
+
+    tried = (sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).groupBy("name", "target")
+             .agg(*(F.sum(F.col("size") * copies(F.col("doc_id"), F.lit(seed + k))).alias(f"taken_{k}") for k in range(DRAWS))))
+    misses = F.array(*(F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")), F.lit(seed + k).alias("draw")) for k in range(DRAWS)))
+    nearest = tried.select(F.col("name").alias("of"), F.array_min(misses)["draw"].alias("draw"))
+    chosen = targets.join(nearest, F.col("name").eqNullSafe(F.col("of"))).drop("of").checkpoint()
+    return (rows.join(chosen, F.col("row.source").eqNullSafe(F.col("name")))
+            .select("row.*", "size", "source_size", "target", copies(F.col("row.doc_id"), F.col("draw")).alias("copies")))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

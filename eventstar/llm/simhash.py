@@ -185,7 +185,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     reached = joined.groupBy("root").agg(F.min("least").alias("reached"))
     linked = roots.join(reached, "root").select(F.col("node").alias("fingerprint"), "reached")
     classes = (least.join(linked, "fingerprint", "left")
-               .select("fingerprint", F.coalesce("reached", "least").alias("component_id")))
+               .select("fingerprint", F.coalesce("reached", "least").alias("component_id")).checkpoint())
+    # Both sides of this join are plain shuffles, so Spark can split a fingerprint that very many texts have.
     return (marked.join(classes, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
@@ -193,9 +194,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with only the least ``doc_id`` of each near-duplicate group, columns unchanged.
 
-    A row that is repeated exactly is kept once. Rows without ``doc_id`` go if their group
-    has a document with one, and stay otherwise.
+    Of rows with that ``doc_id`` one is kept. Rows without ``doc_id`` cannot be named in a group and
+    all stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").distinct()
+    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    named = docs.filter(docs["doc_id"].isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionByName(docs.filter(docs["doc_id"].isNull()))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstar.llm.text import Texts, Words, find_words, hash_runs, hash_spans, mix, slices, spread
+from eventstar.session import shared_dir
 
 GRAM = 6  # words of an anchor
 CROWD = 10_000  # occurrences above which an anchor's windows are sharded one by one
@@ -221,6 +222,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     * Other columns are returned unchanged, except ones named ``n_words`` or ``n_removed``,
       which are replaced. An empty table gives no rows.
     """
+    shared_dir(docs.sparkSession)
     added = ("n_words", "n_removed")
     rest = [c for c in docs.columns if c not in ("text", *added)]
     base = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("id"),
@@ -246,7 +248,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             yield _span_batch(block)
 
     listed = base.select("row", "text").mapInArrow(by_slice(list_anchors), "anchor long, row long")
-    counts = listed.groupBy("anchor").count().filter("count > 1")
+    # Written first: a join of two plain shuffles can split an anchor that stands in very many texts.
+    counts = listed.groupBy("anchor").count().filter("count > 1").checkpoint()
     again = (listed.join(counts.hint("shuffle_hash"), "anchor").groupBy("row")
              .agg(F.collect_set("anchor").alias("anchors"),
                   F.collect_set(F.when(F.col("count") > CROWD, F.col("anchor"))).alias("crowded")))

@@ -118,15 +118,25 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     while k < len(short):
         begin = int(starts[k])
         last = int(np.searchsorted(ends, begin + HASH_BYTES - 1, "right"))
-        part = data[begin:ends[last - 1]]
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * UP[:len(part)], out=sums[1:])
-        a, b = starts[k:last] - begin, ends[k:last] - begin
-        out[short[k:last]] = mix((sums[b] - sums[a]) * DOWN[a])
+        sums = PowerSums(data[begin:ends[last - 1]])
+        out[short[k:last]] = sums.hashes(starts[k:last] - begin, ends[k:last] - begin)
         k = last
     return out
 
 
+class PowerSums:
+    """Hashes of any spans of some bytes, which may overlap, from running sums of powers."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        n = len(data) + 1
+        self.up, self.down = (UP, DOWN) if n <= HASH_BYTES else (_powers(FACTOR, n), _powers(pow(FACTOR, -1, 1 << 64), n))
+        self.sums = np.zeros(n, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[:n - 1], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` consecutive word hashes (none if there are fewer)."""
     n = max(0, len(hashes) - size + 1)

@@ -32,6 +32,7 @@ from eventstar.llm.tokens import WordEncoder, kept_in_worker
 MAGIC = b"TOKENIDS"
 NO_ID = -(1 << 63)
 SAMPLE = 1000  # documents that the dictionary is trained on at most; they only matter for file size
+SAMPLE_BYTES = 1 << 16  # of at most this length each
 DICTIONARY_BYTES = 1 << 16
 
 
@@ -79,7 +80,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     executors reach. A task that is run again writes a new file, and only files of tasks that
     finished are listed.
     """
-    sample = docs.select("text").limit(SAMPLE).toArrow().to_batches()
+    sample = docs.select("text").filter(F.octet_length("text") <= SAMPLE_BYTES).limit(SAMPLE).toArrow().to_batches()
     encode = WordEncoder(word_ids(tokenizer_json))
     serialized = []
     for batch in sample:

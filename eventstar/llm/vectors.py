@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8  # dimensions added up between two prunings
-QUERIES, CANDIDATES = 2048, 16_384  # vectors of each kind that meet in one task, about
+BLOCK_NUMBERS = 4 << 20  # components of each kind that meet in one task, about: 32 MB
+LIMIT = 2**63 - 1
 
 
 def search_block(queries: np.ndarray, candidates: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int):
@@ -53,6 +54,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
       ``vec_id`` take no part. Vectors of different lengths never meet.
     * A query does not find rows with its own ``vec_id``. Ids should be unique: if rows share
       one, each is searched for and may be found.
+    * A score beyond what 64 bits hold is given as the greatest or the least such number.
     * Other columns are not looked at. An empty table, or one without queries, gives no rows.
 
     Every block of queries meets every block of candidates in a task of its own, and each such
@@ -62,8 +64,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     usable = (vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & whole)
               .select(F.col("vec_id").cast("long"), is_query.alias("asks"), F.size("embedding").alias("size"),
                       F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
-    counts = usable.agg(F.count("*"), F.count_if("asks")).first()
-    n_candidates, n_queries = (max(1, -(-n // size)) for n, size in zip(counts, (CANDIDATES, QUERIES)))
+    n, asking, size = usable.agg(F.count("*"), F.count_if("asks"), F.max("size")).first()
+    rows = max(1, BLOCK_NUMBERS // (size or 1))
+    n_candidates = max(1, -(-n // rows))
+    # Every candidate is copied to each part of the queries: as few parts as fill all cores, or as memory asks for.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_queries = max(1, -(-asking // rows), min(-(-2 * cores // n_candidates), asking))
     place = F.xxhash64("vec_id")
 
     def every(n: int) -> Column:
@@ -79,6 +85,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
             own = queries.column("vec_id").to_numpy()
             matrix = [pa.compute.list_flatten(t.column("vector")).to_numpy().reshape(len(t), -1) for t in (queries, candidates)]
             for query, (found, scores) in zip(own, search_block(*matrix, own, ids, k)):
+                scores = np.clip(scores, -LIMIT - 1, LIMIT) if scores.dtype == object else scores
                 out.append(np.stack([np.full(len(found), query), ids[found], scores.astype(np.int64)], axis=1))
         rows = np.concatenate(out) if out else np.empty((0, 3), np.int64)
         return pa.table({name: pa.array(column) for name, column in zip(("query_id", "vec_id", "score"), rows.T)})

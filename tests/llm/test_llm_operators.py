@@ -157,7 +157,7 @@ def test_token_files_hold_every_document_in_order(spark, docs, empty):
 
 
 def test_search_equals_all_products(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CANDIDATES", 100)
+    monkeypatch.setattr(vectors, "BLOCK_NUMBERS", 2000)
     rng = np.random.default_rng(2)
     matrix = np.round(rng.normal(0, 0.3, (300, 20)), 1)
     rows = [(i, v.tolist()) for i, v in enumerate(matrix)] + [(500, None), (520, [1.0, None]), (540, [float("nan")] * 20)]
