@@ -7,7 +7,7 @@ than the stage at hand.
 
 A document that a stage cannot judge is kept: NULL and empty texts are neither toxic nor have
 passages to remove (they are near-duplicates of each other, and one of them stays). The mix
-takes documents by words, so it leaves those without any. An empty table passes through.
+takes them as often as others of their source. An empty table passes through.
 """
 
 from __future__ import annotations
