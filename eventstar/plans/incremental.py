@@ -18,9 +18,10 @@ here compute the tables after the last run directly:
 * lookups (venues, members, groups) are taken as of the load that wrote the row
   (``as_of``).
 
-Each function takes the raw sources and the first load time of the run schedule (see
-``first_load``); if a table is still empty after run 1, a table without a floor never
-loads anything. ``plans.runner`` applies one further load with real merges, and the
+Each function takes the raw sources and the time of run 1, which sees everything delivered up to
+then. It is the first load (``first_load``), but for tables whose mark is a time that early loads
+may lack: their runs start with the load that brings the first one (``first_answered_load``,
+``first_joined_load``), since a table without a mark would never load anything. ``plans.runner`` applies one further load with real merges, and the
 tests check both against a literal replay.
 """
 
@@ -49,6 +50,22 @@ def first_load(*sources: DataFrame) -> Column:
     return loads.agg(F.min("ingested_at")).scalar()
 
 
+def first_answered_load(events_raw: DataFrame) -> Column:
+    """The first load that holds an answer with a time."""
+    answered = F.exists("rsvps", lambda r: r["when"].isNotNull())
+    return first_load(events_raw.where(answered))
+
+
+def first_joined_load(users_raw: DataFrame) -> Column:
+    """The first load that holds a membership with a join time."""
+    return first_load(users_raw.where(F.exists("memberships", lambda m: m["joined"].isNotNull())))
+
+
+def _by_run(df: DataFrame, first: Column) -> DataFrame:
+    """Rows with the run that sees them first in place of their load: run 1 sees all earlier loads."""
+    return df.withColumn("ingested_at", F.greatest("ingested_at", first))
+
+
 def _first_load_of(df: DataFrame) -> Column:
     return df.agg(F.min("ingested_at")).scalar()
 
@@ -62,7 +79,7 @@ def loaded_events(events_raw: DataFrame, first: Column) -> DataFrame:
     and including its load: the rows of earlier loads in its group (all of which precede
     it, being older) plus its place among the rows of its own load.
     """
-    rows = raw.raw_events(events_raw)
+    rows = _by_run(raw.raw_events(events_raw), first)
     prior = max_before_each_load(rows, "ingested_at", "event_created_at")
     group = staging.identity_keys()
     # Exact copies are collapsed and numbered as a block (see number_duplicates).
@@ -97,21 +114,18 @@ def incremental_stg_event_rsvps(events_raw: DataFrame, first: Column | None = No
 
 # --------------------------------------------------------------------------- groups
 def loaded_groups(groups_raw: DataFrame, first: Column) -> DataFrame:
-    """The group table after the last run: each group as first delivered, if that delivery
-    came in run 1 or beat every creation time delivered before. ``loaded_at`` is that load."""
-    rows = raw.raw_groups(groups_raw)
-    prior = max_before_each_load(rows, "ingested_at", "created_at")
-    # copies of a delivery collapse map-side first; a group then has one row per load
-    deliveries = rows.dropDuplicates(["group_id", "ingested_at"])
-    first_seen = Window.partitionBy("group_id")
-    arrivals = (deliveries.withColumn("_first_seen", F.min("ingested_at").over(first_seen))
-                .where(F.col("ingested_at") == F.col("_first_seen"))
-                .join(prior, "ingested_at", "left"))
-    loads = (_first_load_of(rows) == first) & (
-        (F.col("ingested_at") == first) | (F.col("created_at") > F.col("prior_max")))
+    """The group table after the last run: each group as the run saw it that saw it first, if that was
+    run 1 or its creation time beat all delivered before. ``loaded_at`` is that run."""
+    rows = raw.raw_groups(groups_raw).withColumn("run", F.greatest("ingested_at", first))
+    prior = max_before_each_load(rows, "run", "created_at")
+    first_seen = Window.partitionBy("group_id").orderBy("run", F.desc("ingested_at"))
+    arrivals = (rows.withColumn("_place", F.row_number().over(first_seen)).where(F.col("_place") == 1)
+                .join(prior, "run", "left"))
+    loads = (rows.agg(F.min("run")).scalar() == first) & (
+        (F.col("run") == first) | (F.col("created_at") > F.col("prior_max")))
     return arrivals.where(loads).select(
         "group_id", "group_name", "city", "lat", "lon", "created_at", "group_description", "group_link",
-        F.col("ingested_at").alias(LOADED_AT))
+        F.col("run").alias(LOADED_AT))
 
 
 def incremental_stg_groups(groups_raw: DataFrame, first: Column | None = None) -> DataFrame:
@@ -160,7 +174,7 @@ def loaded_memberships(users_raw: DataFrame, first: Column, floor: dt.datetime =
     the row). A membership element counts in run 1, or later if its join time beats every
     join time delivered before (1900-01-01 while nothing was). A member and group keep the
     latest join among the counted elements; a later counted element replaces the row."""
-    elements = _membership_elements(users_raw)
+    elements = _by_run(_membership_elements(users_raw), first)
     prior = max_before_each_load(elements, "ingested_at", "joined_at")
     marked = elements.join(prior, "ingested_at", "left")
     fresh = (F.col("ingested_at") > first) & (F.col("joined_at") > F.coalesce(F.col("prior_max"), F.lit(floor)))
@@ -172,14 +186,6 @@ def loaded_memberships(users_raw: DataFrame, first: Column, floor: dt.datetime =
                     LOADED_AT))
 
 
-def run_one_memberships(users_raw: DataFrame, first: Column) -> DataFrame:
-    """The membership table as run 1 left it."""
-    elements = _membership_elements(users_raw).where(F.col("ingested_at") == first)
-    return (elements.groupBy("user_id", "group_id").agg(F.max("joined_at").alias("joined_at"))
-            .select("user_id", "group_id", "joined_at", surrogate_key("user_id", "group_id").alias("membership_key"),
-                    first.alias(LOADED_AT)))
-
-
 def incremental_stg_memberships(users_raw: DataFrame, first: Column | None = None) -> DataFrame:
     first = first if first is not None else first_load(users_raw)
     return loaded_memberships(users_raw, first).drop(LOADED_AT)
@@ -202,20 +208,17 @@ def incremental_int_event_rsvps(events_raw: DataFrame, venues_raw: DataFrame, us
 
     An answer of an event loaded in run 1 always counts; an answer of an event loaded
     later counts only if its second beats every answer second of events loaded before
-    (answers not newer are lost, even for new events), and only if run 1 left a mark
-    at all. The counted answers are reduced to the latest per event and user and take
-    the event and member attributes current at that load.
+    (answers not newer are lost, even for new events). The counted answers are reduced to
+    the latest per event and user and take the event and member attributes current at that load.
     """
-    first = first if first is not None else first_load(events_raw, venues_raw, users_raw)
+    first = first if first is not None else first_answered_load(events_raw)
     events = loaded_events(events_raw, first)
     seconds = F.transform("rsvps", lambda r: (r["when"] / 1000).cast("long"))
     per_event = events.select(LOADED_AT, F.array_max(seconds).alias("_max_second"))
     prior = max_before_each_load(per_event, LOADED_AT, "_max_second", "prior_second")
-    run_one_mark = per_event.where(F.col(LOADED_AT) == first).agg(F.max("_max_second")).scalar()
     marked = events.join(prior, LOADED_AT, "left")
     counted = F.when(F.col(LOADED_AT) == first, F.col("rsvps")).otherwise(
-        F.when(run_one_mark.isNotNull(),
-               F.filter("rsvps", lambda r: (r["when"] / 1000).cast("long") > F.col("prior_second"))))
+        F.filter("rsvps", lambda r: (r["when"] / 1000).cast("long") > F.col("prior_second")))
     events = marked.withColumn("rsvps", counted)
     joined = as_of(events, "venue_id", LOADED_AT, venue_versions(venues_raw), "v_venue_id")
     with_answers = enriched.project_events_with_venues(joined, keep_answers=True, extra=(LOADED_AT,))
@@ -228,17 +231,10 @@ def incremental_int_user_memberships(users_raw: DataFrame, groups_raw: DataFrame
                                      settings: Settings | None = None) -> DataFrame:
     """Each membership row as last written, with the member version current at that load
     and the group as the incremental group table held it then (groups that never loaded,
-    or loaded later, give NULL group columns).
-
-    The table has no floor: if run 1 left it without a join time, nothing loads later,
-    and it keeps its run-1 rows.
-    """
+    or loaded later, give NULL group columns)."""
     settings = settings or Settings()
-    first = first if first is not None else first_load(users_raw, groups_raw)
-    run_one = run_one_memberships(users_raw, first)
-    run_one_mark = run_one.agg(F.max("joined_at")).scalar()
-    later = loaded_memberships(users_raw, first).where(run_one_mark.isNotNull())
-    rows = later.unionByName(run_one.where(run_one_mark.isNull()))
+    first = first if first is not None else first_joined_load(users_raw)
+    rows = loaded_memberships(users_raw, first)
     with_users = as_of(rows, "user_id", LOADED_AT, user_versions(users_raw), "u_user_id")
     groups = loaded_groups(groups_raw, first).select(
         F.col("group_id").alias("g_group_id"), "group_name", F.col("city").alias("group_city"),

@@ -23,7 +23,7 @@ from ..operators.watermark import after_watermark, after_watermark_floored
 from ..session import shared_dir
 from ..settings import Settings
 from ..sources.readers import Sources
-from ..sources.sinks import KeyedTable, overwrite_table, publish_view
+from ..sources.sinks import KeyedTable, key_bucket, overwrite_table, publish_view
 from . import bi, dims, enriched, facts, incremental, quality, staging
 from .model import BI_VIEWS, ENRICHED_TABLES, MART_TABLES, STAGING_TABLES, Build
 
@@ -118,12 +118,20 @@ KEYED = {
 }
 
 
-def replayed_tables(sources: Sources, settings: Settings | None = None,
-                    names: list[str] | None = None) -> dict[str, DataFrame]:
-    """The keyed tables after every run over the sources' loads (one shared schedule;
+def first_run(name: str, sources: Sources) -> Column:
+    """The load with which a table's schedule starts, as a scalar subquery."""
+    s = sources
+    if name == "int_event_rsvps":
+        return incremental.first_answered_load(s.events)
+    if name == "int_user_memberships_with_groups":
+        return incremental.first_joined_load(s.users)
+    return incremental.first_load(s.events, s.groups, s.users, s.venues)
+
+
+def replayed_tables(sources: Sources, settings: Settings | None, names: list[str], first: Column) -> dict[str, DataFrame]:
+    """Keyed tables after every run over the sources' loads from ``first`` on (one shared schedule;
     pass empty frames for sources the schedule does not read)."""
     s = sources
-    first = incremental.first_load(s.events, s.groups, s.users, s.venues)
     make = {
         "stg_events": lambda: incremental.incremental_stg_events(s.events, first),
         "stg_event_rsvps": lambda: incremental.incremental_stg_event_rsvps(s.events, first),
@@ -136,7 +144,7 @@ def replayed_tables(sources: Sources, settings: Settings | None = None,
         "int_user_memberships_with_groups": lambda: incremental.incremental_int_user_memberships(
             s.users, s.groups, first, settings),
     }
-    return {name: make[name]() for name in (names or list(KEYED))}
+    return {name: make[name]() for name in names}
 
 
 # Keyed tables each table's run reads, in dependency order.
@@ -154,13 +162,15 @@ NEEDS = {
                                          "int_user_memberships_with_groups"],
 }
 
-# Keyed event tables are partitioned by the month of the event start (storage only).
+# Keyed event tables are partitioned by the month of the event start (storage only), the others by
+# a hash of their key.
 MONTH_PARTITIONED = {"stg_events", "int_events_with_venues", "int_event_rsvps"}
 
 
-def keyed_tables(spark: SparkSession, root: str, names) -> dict[str, KeyedTable]:
+def keyed_tables(spark: SparkSession, root: str, names, settings: Settings | None = None) -> dict[str, KeyedTable]:
+    buckets = (settings or Settings()).key_buckets
     return {name: KeyedTable(spark, f"{root}/{name}", KEYED[name],
-                             (MONTH, _start_month()) if name in MONTH_PARTITIONED else None)
+                             (MONTH, _start_month()) if name in MONTH_PARTITIONED else key_bucket(KEYED[name], buckets))
             for name in names}
 
 
@@ -174,12 +184,13 @@ def incremental_table(spark: SparkSession, sources: Sources, root: str, name: st
     s = sources
     loads = reduce(DataFrame.unionByName, [x.select("ingested_at") for x in (s.events, s.groups, s.users, s.venues)])
     needed = NEEDS[name]
-    tables = keyed_tables(spark, root, needed)
-    if loads.distinct().limit(2).count() < 2:
-        return tables[name].replace(replayed_tables(s, settings, [name])[name])
+    tables = keyed_tables(spark, root, needed, settings)
+    first = first_run(name, s)
+    if loads.where(F.col("ingested_at") > first).isEmpty():
+        return tables[name].replace(replayed_tables(s, settings, [name], first)[name])
     last = loads.agg(F.max("ingested_at")).scalar()
     before = Sources(*(x.where(F.col("ingested_at") < last) for x in (s.events, s.groups, s.users, s.venues)))
-    previous = replayed_tables(before, settings, needed)
+    previous = replayed_tables(before, settings, needed, first)
     for n in needed:
         tables[n].replace(previous[n])
     return apply_run(spark, tables, s, settings)[name]
@@ -213,8 +224,9 @@ def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources,
         reject_duplicate_matches=True)
     upsert("stg_groups", lambda: after_watermark(b.stg_groups, tables["stg_groups"].read(), "created_at"))
     upsert("stg_users", lambda: b.stg_users)
-    upsert("stg_memberships", lambda: after_watermark_floored(b.stg_memberships, tables["stg_memberships"].read(),
-                                                              "joined_at"))
+    # A pair's latest join is newer than the mark exactly if one of its joins is, so old ones go before grouping.
+    upsert("stg_memberships", lambda: staging.latest_memberships(after_watermark_floored(
+        staging.membership_elements(b.raw_users), tables["stg_memberships"].read(), "joined_at")))
     upsert("stg_venues", lambda: b.stg_venues)
     upsert("int_events_with_venues", lambda: enriched.events_with_venues(
         after_watermark(new["stg_events"], tables["int_events_with_venues"].read(), "event_created_at"),
@@ -291,7 +303,7 @@ def scheduled_run(spark: SparkSession, sources: Sources, root: str, settings: Se
     """Bring the keyed tables under ``root`` up to date with ``sources`` and return them.
 
     The first run finds no tables and builds them in full; every later run merges what is new."""
-    tables = keyed_tables(spark, root, KEYED)
+    tables = keyed_tables(spark, root, KEYED, settings)
     if all(table.exists() for table in tables.values()):
         return apply_run(spark, tables, sources, settings, merged)
     build = Build(sources, settings)
@@ -308,7 +320,7 @@ def apply_new_load(spark: SparkSession, sources: Sources, root: str, load_from:
     tables and marts before and after, and how many rows were merged into each keyed table."""
     cut = F.lit(load_from).cast("timestamp")
     s = sources
-    stored = {name: table.read() for name, table in keyed_tables(spark, root, KEYED).items() if table.exists()}
+    stored = {name: table.read() for name, table in keyed_tables(spark, root, KEYED, settings).items() if table.exists()}
     if len(stored) < len(KEYED):
         earlier = Sources(*(x.where(F.col("ingested_at") < cut) for x in (s.events, s.groups, s.users, s.venues)))
         stored = scheduled_run(spark, earlier, root, settings)

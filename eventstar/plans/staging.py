@@ -170,10 +170,13 @@ def membership_elements(raw: DataFrame) -> DataFrame:
 
 
 def stg_memberships(raw: DataFrame) -> DataFrame:
-    """The latest join per member and group over all deliveries, with a membership key.
-    A grouped max combines map-side, so a group holding many members is no hot task."""
-    return (membership_elements(raw)
-            .groupBy("user_id", "group_id").agg(F.max("joined_at").alias("joined_at"))
+    """The latest join per member and group over all deliveries, with a membership key."""
+    return latest_memberships(membership_elements(raw))
+
+
+def latest_memberships(elements: DataFrame) -> DataFrame:
+    """A grouped max combines map-side, so a group holding many members is no hot task."""
+    return (elements.groupBy("user_id", "group_id").agg(F.max("joined_at").alias("joined_at"))
             .withColumn("membership_key", surrogate_key("user_id", "group_id")))
 
 

@@ -36,6 +36,9 @@ class Settings:
     # RSVP timing bands in whole days before the start.
     last_minute_days: int = 1
     within_week_days: int = 7
+    # Partitions of keyed tables without a month. A merge writes those again that hold a changed key:
+    # choose as many as keep one below a gigabyte. Another number than before has the next merge lay the table out anew.
+    key_buckets: int = 16
 
 
 CHECK_AS_OF = dt.date(2024, 7, 1)

@@ -1,10 +1,10 @@
 """Sinks: views, rebuilt tables, partitioned tables, and keyed tables with upsert.
 
-A keyed table is a folder of numbered versions (``v000001``, ...). An upsert writes the
-partitions it touches to the next version and takes the others from where they are, so
-no job ever overwrites the files it reads. The file that lists a version's partitions is
-written last: a failed write leaves the previous version current. One writer per table
-is assumed.
+A keyed table is a folder of numbered versions (``v000001``, ...). A partition is made of pieces, one for
+each version that wrote to it. An upsert rewrites only the partitions that hold a row it replaces; rows
+with new keys become a further piece of theirs. Everything else stays where it is, and no job ever
+overwrites the files it reads. The file that lists a version's pieces is written last: a failed
+write leaves the previous version current. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_FILE = "_version.json"  # a version's columns and partitions
+VERSION_FILE = "_version.json"  # a version's columns and pieces
+BUCKET = "key_bucket"
+MOST_PIECES = 30  # a partition of more is put together by the next upsert that touches it
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 
 
@@ -76,8 +78,13 @@ def duplicate_matched_keys(target: DataFrame, batch: DataFrame, keys: Sequence[s
     return repeated.join(stored, [repeated[k].eqNullSafe(stored[k]) for k in keys], "left_semi")
 
 
+def key_bucket(keys: Sequence[str], buckets: int) -> tuple[str, Column]:
+    """A partition column for tables whose key has no natural one: a hash of the key."""
+    return f"{BUCKET}_of_{buckets}", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 class KeyedTable:
-    """A Parquet table kept between runs, changed only by upserts."""
+    """A Parquet table kept between runs, changed only by upserts and deletes."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: tuple | None = None):
         """``partition`` is an optional (name, Column) storage-only partition column, added on write
@@ -107,8 +114,8 @@ class KeyedTable:
             return fs.exists(path)
         return [n for n in self._numbers() if committed(n)]
 
-    def _describe(self, n: int) -> tuple[T.StructType, dict[str, str]]:
-        """A version's columns, and for each of its partitions the version that wrote it."""
+    def _describe(self, n: int) -> tuple[T.StructType, dict[str, list[str]]]:
+        """A version's columns, and for each of its partitions the versions that wrote its pieces."""
         path, fs = self._file(f"v{n:06d}", VERSION_FILE)
         stream = fs.open(path)
         try:
@@ -117,7 +124,7 @@ class KeyedTable:
             stream.close()
         return T.StructType.fromJson(told["schema"]), told["partitions"]
 
-    def _commit(self, version: str, schema: T.StructType, partitions: dict[str, str]) -> None:
+    def _commit(self, version: str, schema: T.StructType, partitions: dict[str, list[str]]) -> None:
         draft, fs = self._file(version, f"{VERSION_FILE}.draft")
         out = fs.create(draft, True)
         out.write(bytearray(json.dumps({"schema": schema.jsonValue(), "partitions": partitions}).encode("utf-8")))
@@ -134,12 +141,12 @@ class KeyedTable:
             raise FileNotFoundError(f"keyed table {self.path} has no committed version")
         return self._read(*self._describe(versions[-1]))
 
-    def _read(self, schema: T.StructType, partitions: dict[str, str]) -> DataFrame:
-        paths = [f"{self.path}/{version}/{part}".rstrip("/") for part, version in sorted(partitions.items())]
+    def _read(self, schema: T.StructType, partitions: dict[str, list[str]]) -> DataFrame:
+        paths = [f"{self.path}/{version}/{part}".rstrip("/") for part, pieces in sorted(partitions.items()) for version in pieces]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _write(self, df: DataFrame, kept: dict[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
-        """Commit ``df`` and the partitions ``kept`` from earlier versions as the next version."""
+    def _write(self, df: DataFrame, kept: dict[str, list[str]] | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """Commit ``df`` and the pieces ``kept`` from earlier versions as the next version."""
         version = f"v{max(self._numbers(), default=0) + 1:06d}"
         if self.partition:
             name, column = self.partition
@@ -148,46 +155,70 @@ class KeyedTable:
         else:
             overwrite_table(df, f"{self.path}/{version}")
             written = [""]
-        self._commit(version, schema or df.schema, (kept or {}) | dict.fromkeys(written, version))
+        kept = kept or {}
+        self._commit(version, schema or df.schema, kept | {part: [*kept.get(part, []), version] for part in written})
         return self.read()
 
     def replace(self, df: DataFrame) -> DataFrame:
         """Full refresh: the next version is ``df``."""
         return self._write(df)
 
-    def upsert(self, batch: DataFrame, reject_duplicate_matches: bool = False) -> DataFrame:
-        """Merge ``batch`` on the table's keys and commit the result as the next version.
+    def _with_folder(self, rows: DataFrame) -> DataFrame:
+        """The keys of some rows and the partition that each belongs to."""
+        name, column = self.partition or ("", None)
+        folder = F.lit("") if column is None else F.concat(F.lit(f"{name}="), F.coalesce(column.cast("string"), F.lit(NO_VALUE)))
+        return rows.select(*self.keys, folder.alias("_folder"))
+
+    def upsert(self, batch: DataFrame, reject_duplicate_matches: bool = False, delete: DataFrame | None = None) -> DataFrame:
+        """Merge ``batch`` on the table's keys, drop the rows whose keys ``delete`` lists (with the columns
+        that the partition follows from), and commit the result as the next version.
 
-        Of a partitioned table only the partitions that the batch touches are read and written,
-        unless the batch brings other columns."""
+        Keys are compared with the partitions of the batch only, and only partitions with a key that
+        is already stored are written again, unless the batch brings other columns or the table is to
+        be partitioned in another way than it was."""
         versions = self.versions()
         if not versions:
             return self._write(batch)
         schema, kept = self._describe(versions[-1])
-        touched = kept
         same_columns = _types(schema) == _types(batch.schema)
-        if self.partition and same_columns:
-            name, column = self.partition
-            values = [r[0] for r in batch.select(column.cast("string")).distinct().collect()]  # names of partitions, not rows
-            if not values:
-                return self._read(schema, kept)
-            folders = {f"{name}={NO_VALUE if v is None else v}" for v in values}
-            touched = {part: version for part, version in kept.items() if part in folders}
-        target = self._read(schema, touched)
-        if reject_duplicate_matches and duplicate_matched_keys(target, batch, self.keys).limit(1).count():
+        folder = f"{self.partition[0]}=" if self.partition else ""
+        same_layout = same_columns and all(part.startswith(folder) for part in kept)
+        changed = self._with_folder(batch)
+        if delete is not None:
+            changed = changed.unionByName(self._with_folder(delete))
+        changed = changed.distinct()
+        touched = _names(changed)
+        if same_layout and not touched:
+            return self._read(schema, kept)
+        near = self._read(schema, {part: pieces for part, pieces in kept.items() if part in touched or not same_layout})
+        if reject_duplicate_matches and not duplicate_matched_keys(near, batch, self.keys).isEmpty():
             raise DuplicateKeyError(f"several batch rows share a key already stored in {self.path}")
-        untouched = {part: version for part, version in kept.items() if part not in touched}
+        stored = near.select(*self.keys)
+        replaced = _names(changed.join(stored, [changed[k].eqNullSafe(stored[k]) for k in self.keys], "left_semi"))
+        rewritten = {part: pieces for part, pieces in kept.items()
+                     if not same_layout or part in replaced or part in touched and len(pieces) >= MOST_PIECES}
+        target = self._read(schema, rewritten)
+        if delete is not None:
+            gone = delete.select(*self.keys).distinct()
+            target = target.join(gone, [target[k].eqNullSafe(gone[k]) for k in self.keys], "left_anti")
+        untouched = {part: pieces for part, pieces in kept.items() if part not in rewritten}
         return self._write(merge_rows(target, batch, self.keys), untouched, schema if same_columns else None)
 
     def superseded(self) -> list[str]:
         """Folders under the table that its current version does not read. They stay for readers of
         earlier versions; whoever runs the table may delete them when there are none."""
         versions = self.versions()
-        used = set(self._describe(versions[-1])[1].items()) if versions else set()
+        current = self._describe(versions[-1])[1] if versions else {}
+        used = {(part, version) for part, pieces in current.items() for version in pieces}
         parts = [(part, f"v{n:06d}") for n in versions
                  for part in ([""] if not self.partition else self._folders(f"v{n:06d}"))]
         return [f"{self.path}/{version}/{part}".rstrip("/") for part, version in parts if (part, version) not in used]
 
 
+def _names(keys: DataFrame) -> set[str]:
+    """The partitions of some keys: one name for each, never the keys themselves."""
+    return {r[0] for r in keys.select("_folder").distinct().collect()}
+
+
 def _types(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}

@@ -22,19 +22,22 @@ def _t(name: str) -> str:
 
 class Replay:
     """Replays the schedule given by the load times of ``sources`` (with optional
-    row filters per source, as SQL predicates)."""
+    row filters per source, as SQL predicates). ``start`` is SQL for the load of run 1, which
+    sees all that was delivered up to then; without it the first load is run 1."""
 
-    def __init__(self, con, source_dir, sources: list[str], filters: dict[str, str] | None = None):
+    def __init__(self, con, source_dir, sources: list[str], filters: dict[str, str] | None = None, start: str | None = None):
         self.con = con
         self.sources = sources
         self.filters = filters or {}
+        self.start = start
         for s in SOURCE_OF:
             con.execute(f"CREATE OR REPLACE TABLE {s}_all AS SELECT * FROM read_parquet('{source_dir}/{s}.parquet') "
                         f"WHERE {self.filters.get(s, 'true')}")
 
     def loads(self):
         union = " UNION ".join(f"SELECT ingested_at FROM {s}_all" for s in self.sources)
-        return [r[0] for r in self.con.execute(f"SELECT DISTINCT ingested_at FROM ({union}) ORDER BY 1").fetchall()]
+        since = f"WHERE ingested_at >= ({self.start})" if self.start else ""
+        return [r[0] for r in self.con.execute(f"SELECT DISTINCT ingested_at FROM ({union}) {since} ORDER BY 1").fetchall()]
 
     def _see(self, load):
         for s in SOURCE_OF:
