@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_to_timestamp
@@ -212,6 +212,29 @@ def source_freshness(events: DataFrame, groups: DataFrame, users: DataFrame, ven
     )
 
 
+def delivery_gaps(folders: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
+    """Whether each source's deliveries arrive on time, told from the times of its files alone.
+
+    ``folders`` gives for each source its files, one row each, as the ``binaryFile`` reader lists them; no
+    file is opened. Files of one time are one delivery. A source without files warns."""
+    times = reduce(DataFrame.unionByName, [
+        files.select(F.lit(name).alias("source"), F.date_trunc("second", "modificationTime").alias("at")) for name, files in folders.items()])
+    order = Window.partitionBy("source").orderBy("at")
+    gap = F.timestamp_diff("SECOND", F.lag("at").over(order), F.col("at"))
+    found = times.distinct().withColumn("gap", gap)
+    sources = F.explode(F.array(*(F.struct(F.lit(name).alias("source"), F.lit(FRESHNESS_WARN_DAYS[name]).alias("warn_after_days"))
+                                  for name in folders)))
+    listed = times.sparkSession.range(1).select(sources.alias("s")).select("s.*")
+    late = F.col("gap") > F.col("warn_after_days") * 86400
+    counted = (listed.join(found, "source", "left").groupBy("source", "warn_after_days").agg(
+        F.count("at").alias("deliveries"), F.max("at").alias("newest_file_at"), F.max("gap").alias("longest_gap_seconds"),
+        F.count_if(late).alias("late_deliveries")))
+    age = F.timestamp_diff("SECOND", F.col("newest_file_at"), F.lit(now).cast("timestamp"))
+    fresh = F.coalesce(age <= F.col("warn_after_days") * 86400, F.lit(False))
+    return counted.select("source", "deliveries", "newest_file_at", age.alias("age_seconds"), "longest_gap_seconds", "warn_after_days",
+                          "late_deliveries", F.when(fresh, F.lit("pass")).otherwise(F.lit("warn")).alias("status"))
+
+
 def freshness_checks(freshness: DataFrame) -> DataFrame:
     """``source_freshness`` as rows of a check report: a source that warns is one failure."""
     column = F.when(F.col("source") == "events", F.lit("created")).otherwise(F.lit("ingested_at"))

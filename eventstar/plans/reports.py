@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_to_timestamp
+from ..functions.keys import sanitize_identifier
 from ..operators.nearest import nearest_date_match
 from .enriched import ordered_answers
 
@@ -160,3 +163,49 @@ def event_rsvps_nearest_drift(events: DataFrame) -> DataFrame:
         nearest.select("group_id", F.lit(0).alias("n"), F.col("n").alias("m"), drift.alias("d")))
     sums = parts.groupBy("group_id").agg(F.sum("n").alias("answers"), F.sum("m").alias("matched"), F.sum("d").alias("drifted"))
     return sums.withColumn("drift_share", F.col("drifted") / F.nullif("matched", F.lit(0)))
+
+
+def double_booked_attendance(events_with_answers: DataFrame) -> DataFrame:
+    """For each occurrence of an event, its attendees and how many of them attend another one at the same time.
+
+    Repeated deliveries of an event are one occurrence, named by group, name and start. A member's
+    occurrences are compared in order of start, month by month: one overlaps another exactly if one that starts
+    earlier ends after its start, or the next one starts before its end. So no member's whole history
+    meets in one task, and no pairs are formed."""
+    held = events_with_answers.where(~F.col("is_cancelled") & F.col("event_start_time").isNotNull() & (F.col("event_duration_seconds") > 0))
+    occurrence = ["group_id", "event_name", "event_start_time"]
+    lengths = held.groupBy(*occurrence).agg(F.max("event_duration_seconds").alias("seconds"))
+    last = F.max(F.struct(F.col("a.second"), (F.col("a.response") == "yes").alias("yes")))["yes"]  # NULL times are earliest
+    going = (held.select(*occurrence, F.explode("answers").alias("a")).where("a.user_id is not null")
+             .groupBy(*occurrence, F.col("a.user_id").alias("user_id")).agg(last.alias("attends")).where("attends"))
+    same = [going[c].eqNullSafe(lengths[c]) for c in occurrence]
+    start = F.unix_seconds("event_start_time")
+    attended = (going.join(lengths, same).select(*(going[c] for c in occurrence), "user_id", "seconds")
+                .withColumns({"start": start, "end": start + F.col("seconds")}))
+    months = F.sequence(F.trunc("event_start_time", "month"), F.to_date(F.timestamp_seconds("end")), F.expr("interval 1 month"))
+    in_order = Window.partitionBy("user_id", "month").orderBy("start", "end", "group_id", "event_name")
+    earlier = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    clash = F.coalesce(earlier > F.col("start"), F.lit(False)) | F.coalesce(F.lead("start").over(in_order) < F.col("end"), F.lit(False))
+    members = (attended.withColumn("month", F.explode(months)).withColumn("clash", clash)
+               .groupBy(*occurrence, "user_id").agg(F.max("clash").alias("clash")))
+    return (members.groupBy(*occurrence).agg(F.count(F.lit(1)).alias("attending"), _count_if(F.col("clash")).alias("double_booked"))
+            .withColumn("double_booked_share", F.col("double_booked") / F.col("attending")))
+
+
+def city_community_overview(groups: DataFrame, members: DataFrame, venues: DataFrame, events_with_answers: DataFrame) -> DataFrame:
+    """Groups, members, venues, events and attendance of every city that a group, member or venue names.
+
+    City names are compared in lower case without spaces around them. ``city_key`` is the name as a
+    folder can carry it; several cities may share one. Everything is added up in one grouping."""
+    measures = ["groups", "members", "venues", "events", "attending"]
+
+    def rows(df: DataFrame, city: str, **counted: Column) -> DataFrame:
+        return df.select(F.lower(F.trim(city)).alias("city"),
+                         *(counted.get(m, F.lit(0)).cast("long").alias(m) for m in measures))
+
+    one = F.lit(1)
+    attending = F.coalesce(F.size(F.filter("answers", lambda a: a["response"] == "yes")), F.lit(0))
+    parts = (rows(groups, "city", groups=one), rows(members, "city", members=one), rows(venues, "city", venues=one),
+             rows(events_with_answers, "venue_city", events=one, attending=F.when(F.col("answers").isNotNull(), attending).otherwise(0)))
+    return (reduce(DataFrame.unionByName, parts).where("city <> ''").groupBy("city").agg(*(F.sum(m).alias(m) for m in measures))
+            .select("city", sanitize_identifier("city").alias("city_key"), *measures))

@@ -19,6 +19,11 @@ def read_nested_json(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).json(path)
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files under a folder, one row each, with path, length and modification time; none is opened."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 @dataclass(frozen=True)
 class Sources:
     """The four delivered sources of one build."""

@@ -74,3 +74,25 @@ def test_freshness(spark):
     assert got["events"]["status"] == "warn" and got["events"]["age_seconds"] == 11 * 86400
     assert got["users"]["newest"] is None and got["users"]["status"] == "warn"
     assert got["groups"]["warn_after_days"] == 30
+
+
+def test_delivery_gaps_come_from_file_times(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from eventstar.plans.quality import delivery_gaps
+    from eventstar.sources.readers import data_files
+
+    root, now = tempfile.mkdtemp(), dt.datetime(2024, 7, 1)
+    for source, days in {"events": [0, 1, 1, 9, 20], "groups": [40], "users": []}.items():
+        os.mkdir(f"{root}/{source}")
+        for k, age in enumerate(days):
+            with open(f"{root}/{source}/{k}.parquet", "w", encoding="utf-8") as file:
+                file.write("no table: files are not opened")
+            at = (now - dt.timedelta(days=age)).replace(tzinfo=dt.timezone.utc).timestamp()
+            os.utime(f"{root}/{source}/{k}.parquet", (at, at))
+    found = delivery_gaps({s: data_files(spark, f"{root}/{s}") for s in ("events", "groups", "users")}, now)
+    day = 86400
+    assert sorted((r.source, r.deliveries, r.age_seconds, r.longest_gap_seconds, r.late_deliveries, r.status) for r in found.collect()) == [
+        ("events", 4, 0, 11 * day, 2, "pass"), ("groups", 1, 40 * day, None, 0, "warn"), ("users", 0, None, None, 0, "warn")]
