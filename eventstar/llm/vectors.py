@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8  # dimensions added up between two prunings
-BLOCK_NUMBERS = 4 << 20  # components of each kind that meet in one task, about: 32 MB
+BLOCK_NUMBERS = 1 << 20  # components of the candidates in one task, about: 8 MB, which stay in the CPU's caches
+QUERY_NUMBERS = 4 << 20  # and of the queries, which pass by one after the other
 LIMIT = 2**63 - 1
 
 
@@ -65,11 +66,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
               .select(F.col("vec_id").cast("long"), is_query.alias("asks"), F.size("embedding").alias("size"),
                       F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
     n, asking, size = usable.agg(F.count("*"), F.count_if("asks"), F.max("size")).first()
-    rows = max(1, BLOCK_NUMBERS // (size or 1))
-    n_candidates = max(1, -(-n // rows))
+    n_candidates, parts = (max(1, -(-rows * (size or 1) // numbers)) for rows, numbers in ((n, BLOCK_NUMBERS), (asking, QUERY_NUMBERS)))
     # Every candidate is copied to each part of the queries: as few parts as fill all cores, or as memory asks for.
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_queries = max(1, -(-asking // rows), min(-(-2 * cores // n_candidates), asking))
+    n_queries = max(parts, min(-(-2 * cores // n_candidates), asking))
     place = F.xxhash64("vec_id")
 
     def every(n: int) -> Column:
