@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_to_timestamp
@@ -160,15 +160,35 @@ def with_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
-def run_checks(table: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """All ``checks`` over the tables ``table(name)`` returns, as one result DataFrame."""
+def null_measures(checks: Sequence[Check], sources: dict[str, str]) -> Callable[[str, DataFrame], list[Column]]:
+    """What to count while a table is written, so that its ``not_null`` checks need no scan. ``sources``
+    names the table that each view shows; a view's NULLs are its table's."""
+    wanted: dict[str, set[str]] = {}
+    for c in checks:
+        if c.kind == "not_null":
+            wanted.setdefault(sources.get(c.model, c.model), set()).add(c.column)
+    return lambda name, df: [F.count_if(F.col(c).isNull()).alias(c) for c in sorted(wanted.get(name, ()))]
+
+
+def counted_nulls(counts: dict[str, int], model: str, columns: Sequence[str], like: DataFrame) -> DataFrame:
+    """``not_null_failures`` from counts taken while the model was written."""
+    rows = F.array(*[F.struct(*_row(model, c, "not_null", F.lit(counts[c]))) for c in columns])
+    return like.sparkSession.range(1).select(F.explode(rows).alias("r")).select("r.*")
+
+
+def run_checks(table: Callable[[str], DataFrame], checks: Sequence[Check],
+               nulls: dict[str, dict[str, int]] | None = None) -> DataFrame:
+    """All ``checks`` over the tables ``table(name)`` returns, as one result DataFrame.
+
+    ``nulls`` gives, by model, NULL counts that are known already; other models are scanned for them."""
     parts: list[DataFrame] = []
     null_cols: dict[str, list[str]] = {}
     for c in checks:
         if c.kind == "not_null":
             null_cols.setdefault(c.model, []).append(c.column)
     for model, cols in null_cols.items():
-        parts.append(not_null_failures(table(model), model, cols))
+        known = (nulls or {}).get(model)
+        parts.append(counted_nulls(known, model, cols, table(model)) if known else not_null_failures(table(model), model, cols))
     unique_cols: dict[str, list[str]] = {}
     for c in checks:
         if c.kind == "unique":

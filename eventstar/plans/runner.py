@@ -11,9 +11,10 @@ millions of tiny files).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.flags import value_flags
@@ -28,6 +29,7 @@ from . import bi, dims, enriched, facts, incremental, quality, staging
 from .model import BI_VIEWS, ENRICHED_TABLES, MART_TABLES, STAGING_TABLES, Build
 
 MONTH = "event_start_month"
+Measure = Callable[[str, DataFrame], list[Column]]  # aggregates to take of a model while it is written
 
 
 def _start_month() -> Column:
@@ -44,9 +46,13 @@ def storage_frame(name: str, df: DataFrame, build: Build | None = None) -> tuple
     return df, []
 
 
-def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build: Build | None = None) -> DataFrame:
+def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build: Build | None = None,
+                measure: Measure | None = None, measured: dict[str, dict] | None = None) -> DataFrame:
     """Write one model and return it read back, without storage-only columns.
 
+    The aggregates that ``measure`` gives for it are taken while the rows are written, without another
+    scan, and put into ``measured`` under its name.
+
     Partitioned tables are rebalanced on the partition column first: adaptive execution
     then merges small months into one task and splits a large month over several
     (targeting ``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so files stay
@@ -54,7 +60,13 @@ def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build:
     stored, parts = storage_frame(name, df, build)
     if parts:
         stored = stored.hint("rebalance", *parts)
-    overwrite_table(stored, path, parts)
+    wanted = measure(name, df) if measure else []
+    if wanted:
+        observation = Observation()
+        overwrite_table(stored.observe(observation, *wanted), path, parts)
+        measured[name] = observation.get
+    else:
+        overwrite_table(stored, path, parts)
     back = spark.read.schema(stored.schema).parquet(path)  # an empty table has no file to take a schema from
     return back.select(*df.columns)
 
@@ -77,16 +89,18 @@ def full_refresh(spark: SparkSession, sources: Sources, root: str, settings: Set
     return reduce(DataFrame.unionByName, counts)
 
 
-def store_dataset(spark: SparkSession, name: str, build: Build, root: str) -> DataFrame:
+def store_dataset(spark: SparkSession, name: str, build: Build, root: str, measure: Measure | None = None,
+                  measured: dict[str, dict] | None = None) -> DataFrame:
     """Write one model of ``build`` under ``root``; models built from it then read the stored table.
 
     Enriched events are stored with each member's latest answer beside them (column ``answers``),
     so that the three answer models pick those once."""
     if name == "int_events_with_venues":
-        build.__dict__["events_with_answers"] = write_table(spark, name, build.events_with_answers, f"{root}/{name}", build)
+        build.__dict__["events_with_answers"] = write_table(spark, name, build.events_with_answers, f"{root}/{name}", build,
+                                                            measure, measured)
         stored = build.events_with_answers.drop("answers")
     else:
-        stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build)
+        stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build, measure, measured)
     build.__dict__[name] = stored
     return stored
 
@@ -95,12 +109,15 @@ def store_dataset(spark: SparkSession, name: str, build: Build, root: str) -> Da
 SHARED_TABLES = {"stg_events", "int_events_with_venues", "int_user_memberships_with_groups"}
 
 
-def stored_build(spark: SparkSession, sources: Sources, root: str, names: set[str], settings: Settings | None = None) -> Build:
-    """A build in which the tables ``names``, and those that most others are built from, are stored under ``root``."""
+def stored_build(spark: SparkSession, sources: Sources, root: str, names: set[str], settings: Settings | None = None,
+                 measure: Measure | None = None, measured: dict[str, dict] | None = None) -> Build:
+    """A build in which the tables ``names``, and those that most others are built from, are stored under ``root``.
+
+    ``measure`` and ``measured`` as in ``write_table``."""
     build = Build(sources, settings)
     for name in (*STAGING_TABLES, *ENRICHED_TABLES, *MART_TABLES):
         if name in names | SHARED_TABLES:
-            store_dataset(spark, name, build, root)
+            store_dataset(spark, name, build, root, measure, measured)
     return build
 
 
