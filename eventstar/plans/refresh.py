@@ -42,7 +42,7 @@ def _identity() -> Column:
     return F.xxhash64(*staging.identity_keys())
 
 
-def _among(df: DataFrame, column: Column, values: DataFrame) -> DataFrame:
+def among(df: DataFrame, column: Column, values: DataFrame) -> DataFrame:
     """Rows whose ``column`` is one of ``values``, a table with one column."""
     marked = df.withColumn("_value", column)
     return marked.join(values.toDF("_value"), "_value", "left_semi").drop("_value")
@@ -60,11 +60,11 @@ def touched_keys(build: Build, new: Build, stored: dict[str, DataFrame]) -> dict
     members = new.raw_users.select(user.alias("k")).distinct().checkpoint()
     groups = new.raw_groups.select(group.alias("k")).distinct().checkpoint()
     joined = build.stg_memberships
-    in_groups = _among(joined, group, groups)
-    pairs = _all(_among(joined, user, members).select(surrogate_key("user_id", "group_id").alias("k")),
+    in_groups = among(joined, group, groups)
+    pairs = _all(among(joined, user, members).select(surrogate_key("user_id", "group_id").alias("k")),
                  in_groups.select(surrogate_key("user_id", "group_id").alias("k")))
     # Groups count their members and days: a member who only moved house does not touch them.
-    latest = _among(joined, user, members).select(surrogate_key("user_id", "group_id").alias("membership_sk"), "joined_at", group.alias("k"))
+    latest = among(joined, user, members).select(surrogate_key("user_id", "group_id").alias("membership_sk"), "joined_at", group.alias("k"))
     known = stored["fact_group_memberships"].select("membership_sk", F.col("joined_at").alias("before"))
     moved = latest.join(known, "membership_sk", "left").where(F.col("before").isNull() | ~F.col("joined_at").eqNullSafe(F.col("before")))
 
@@ -72,9 +72,9 @@ def touched_keys(build: Build, new: Build, stored: dict[str, DataFrame]) -> dict
     first_time = members.join(stored["dim_users"], F.col("k") == F.col("user_sk"), "left_anti")
     answered = build.raw_events.select(_identity().alias("i"), F.explode("rsvps.user_id").alias("user_id"))
     identities = _all(new.raw_events.select(_identity().alias("i")),
-                      _among(build.raw_events, F.col("venue_id"), venues).select(_identity().alias("i")),
-                      _among(answered, surrogate_key("user_id"), first_time).select("i")).checkpoint()
-    visited = _among(build.raw_events, _identity(), identities).select("venue_id").where("venue_id is not null")
+                      among(build.raw_events, F.col("venue_id"), venues).select(_identity().alias("i")),
+                      among(answered, surrogate_key("user_id"), first_time).select("i")).checkpoint()
+    visited = among(build.raw_events, _identity(), identities).select("venue_id").where("venue_id is not null")
     return {"users": _all(members, in_groups.select(user.alias("k"))).checkpoint(), "groups": _all(groups, moved.select("k")).checkpoint(),
             "memberships": pairs.checkpoint(), "identities": identities, "venues": _all(venues, visited).checkpoint()}
 
@@ -94,13 +94,13 @@ def rebuilt_rows(spark: SparkSession, sources: Sources, touched: dict[str, DataF
     user, group = surrogate_key("user_id"), surrogate_key("group_id")
 
     def memberships(column: Column, keys: str) -> Build:
-        return _built_from(sources, settings, stg_memberships=_among(whole.stg_memberships, column, touched[keys]))
+        return _built_from(sources, settings, stg_memberships=among(whole.stg_memberships, column, touched[keys]))
 
     by_user, by_group = memberships(user, "users"), memberships(group, "groups")
     by_pair = memberships(surrogate_key("user_id", "group_id"), "memberships")
-    by_event = _built_from(sources, settings, raw_events=_among(whole.raw_events, _identity(), touched["identities"]))
+    by_event = _built_from(sources, settings, raw_events=among(whole.raw_events, _identity(), touched["identities"]))
     runner.store_dataset(spark, "int_events_with_venues", by_event, root)  # three marts are built from these
-    by_venue = _built_from(sources, settings, False, raw_events=_among(whole.raw_events, F.col("venue_id"), touched["venues"]))
+    by_venue = _built_from(sources, settings, False, raw_events=among(whole.raw_events, F.col("venue_id"), touched["venues"]))
     events = by_event.int_events_with_venues.select("event_sk")
     venues = touched["venues"].select(surrogate_key("venue_id").alias("venue_sk"))
     answers = facts.fact_rsvps(by_event.event_answers, facts.membership_user_ids(whole.stg_memberships), settings)
@@ -155,7 +155,7 @@ def refresh_marts(spark: SparkSession, sources: Sources, root: str, load_from: d
     for name, (rows, scope) in rebuilt_rows(spark, sources, touched, run, settings).items():
         keys = MART_KEYS[name]
         rows = rows.checkpoint()  # compared and written
-        before = stored[name] if scope is None else _among(stored[name], F.col(SCOPES.get(name, keys[0])), scope.distinct())
+        before = stored[name] if scope is None else among(stored[name], F.col(SCOPES.get(name, keys[0])), scope.distinct())
         changes = row_changes(before, rows, keys).checkpoint()
         same = [rows[k].eqNullSafe(changes[k]) for k in keys]
         gone = changes.where("change = 'delete'").drop("change")

@@ -93,6 +93,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition = partition
+        self._written: set[str] = set()  # versions that this object wrote
 
     # -- file system access through Hadoop, so any shared store works --------------
     def _file(self, *names: str):
@@ -148,6 +149,7 @@ class KeyedTable:
     def _write(self, df: DataFrame, kept: dict[str, list[str]] | None = None, schema: T.StructType | None = None) -> DataFrame:
         """Commit ``df`` and the pieces ``kept`` from earlier versions as the next version."""
         version = f"v{max(self._numbers(), default=0) + 1:06d}"
+        self._written.add(version)
         if self.partition:
             name, column = self.partition
             write_partitioned(df.withColumn(name, column), f"{self.path}/{version}", [name])
@@ -214,6 +216,14 @@ class KeyedTable:
                  for part in ([""] if not self.partition else self._folders(f"v{n:06d}"))]
         return [f"{self.path}/{version}/{part}".rstrip("/") for part, version in parts if (part, version) not in used]
 
+    def delete_superseded(self) -> None:
+        """Delete the superseded folders that this object wrote; those of earlier runs stay."""
+        for folder in self.superseded():
+            names = folder.removeprefix(f"{self.path}/").split("/")
+            if names[0] in self._written:
+                path, fs = self._file(*names)
+                fs.delete(path, True)
+
 
 def _names(keys: DataFrame) -> set[str]:
     """The partitions of some keys: one name for each, never the keys themselves."""
