@@ -8,9 +8,9 @@ build might number otherwise. Only partitions that hold something of an erased m
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import epoch_to_timestamp
@@ -36,13 +36,19 @@ MEMBER_ROWS = ["users_raw", "stg_event_rsvps", "stg_rsvps", "stg_users", "stg_me
                "dimension_history", "fact_user_engagement"]
 
 
+# Tables without members or counts of them: an erasure changes nothing there.
+UNTOUCHED = {"stg_groups", "stg_venues", "int_events_with_venues", "dim_date", "dim_venues", "fact_venue_activity"}
+
+
 def stored_tables(spark: SparkSession, root: str, settings: Settings | None = None) -> dict[str, KeyedTable]:
-    """The landed events and members and all tables built from the sources, as kept under ``root``."""
+    """The landed events and members and the tables built from them that name or count members, as kept
+    under ``root``, and the event dimension, which attendance is counted for."""
     buckets = (settings or Settings()).key_buckets
     month = (runner.MONTH, F.trunc(epoch_to_timestamp("time"), "month"))
     further = {name: KeyedTable(spark, f"{root}/{name}", keys, key_bucket(keys, buckets)) for name, keys in FURTHER_KEYS.items()}
-    return ({"events_raw": KeyedTable(spark, f"{root}/events_raw", OCCURRENCE, month), "users_raw": further["users_raw"]}
-            | runner.keyed_tables(spark, root, runner.KEYED, settings) | mart_tables(spark, root, settings) | further)
+    tables = ({"events_raw": KeyedTable(spark, f"{root}/events_raw", OCCURRENCE, month), "users_raw": further["users_raw"]}
+              | runner.keyed_tables(spark, root, runner.KEYED, settings) | mart_tables(spark, root, settings) | further)
+    return {name: table for name, table in tables.items() if name not in UNTOUCHED}
 
 
 def build_tables(spark: SparkSession, sources: Sources, root: str, settings: Settings | None = None) -> dict[str, KeyedTable]:
@@ -65,22 +71,32 @@ def build_tables(spark: SparkSession, sources: Sources, root: str, settings: Set
     return tables
 
 
-def rows_of(name: str, rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of a table that belong to ``members``, a table with one column of ids as text."""
+def _without(rows: DataFrame, column: Column, values: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is none of ``values``, a table with one column; NULL is none of them."""
+    return rows.withColumn("_value", column).join(values.toDF("_value"), "_value", "left_anti").drop("_value")
+
+
+def member_id(name: str) -> Column:
+    """The member that a row of a table belongs to, as text."""
     if name == "dimension_history":
-        return among(rows.where("entity = 'member'"), F.col("entity_id"), members)
-    return among(rows, F.col("user_id").cast("string"), members)
+        return F.when(F.col("entity") == "member", F.col("entity_id"))
+    return F.col("user_id").cast("string")
+
 
+def erased_answers(events: DataFrame, keys: list[str], members: DataFrame) -> DataFrame:
+    """For each event key (columns ``_<key>``) with answers of ``members``, their ids as ``_erased``.
 
-def events_answered_by(events: DataFrame, keys: list[str], members: DataFrame) -> DataFrame:
-    """All rows that share ``keys`` with one whose list ``rsvps`` names a member, and in ``_erased`` whom it names.
+    Not checkpointed, so that no id is left in a file."""
+    answers = events.select(*(F.col(k).alias(f"_{k}") for k in keys), F.explode("rsvps.user_id").alias("_member"))
+    return (among(answers, F.col("_member").cast("string"), members)
+            .groupBy(*(f"_{k}" for k in keys)).agg(F.collect_set("_member").alias("_erased")))
 
-    The ids are not checkpointed, so that none is left in a file."""
-    answers = events.select(*keys, F.explode("rsvps.user_id").alias("_member"))
-    named = (among(answers, F.col("_member").cast("string"), members)
-             .groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.collect_set("_member").alias("_erased")))
+
+def shorten_lists(events: DataFrame, keys: list[str], answers: DataFrame) -> DataFrame:
+    """The events without the answers of ``erased_answers``; a list that loses its last one stays, empty."""
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    return events.join(named, same, "inner").select(*events.columns, "_erased")
+    left = F.filter("rsvps", lambda a: F.coalesce(~F.array_contains("_erased", a["user_id"]), F.lit(True)))
+    return events.join(answers, same, "left").withColumn("rsvps", left).select(*events.columns)
 
 
 def new_rows(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -92,33 +108,30 @@ def new_rows(after: DataFrame, before: DataFrame) -> DataFrame:
 def erase_members(spark: SparkSession, tables: dict[str, KeyedTable], members: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Erase the members whose ``user_id`` is listed in ``members`` from ``tables`` (see ``stored_tables``).
 
-    ``members`` is read once for each table. Returns one row for each table that names or counts members:
+    ``members`` is read several times for each table. Returns one row for each table that names or counts members:
     its rows before and after, and how many of the latter equal no earlier row. Erasing the same members again
     writes nothing. Replaced files are deleted if these ``tables`` objects wrote them. Those of earlier runs are
     listed by ``KeyedTable.superseded``: the erasure is complete when their owner has deleted them."""
     shared_dir(spark)
     settings = settings or Settings()
     gone = members.select(F.col("user_id").cast("string").alias("user_id")).where("user_id is not null").distinct()
-    changed: dict[str, DataFrame] = {}
-
-    def kept(answer):
-        return F.coalesce(~F.array_contains("_erased", answer["user_id"]), F.lit(True))
-
     before = {name: tables[name].read() for name in (*ANSWER_LISTS, *MEMBER_ROWS)}
+    changed: dict[str, DataFrame] = {}
     for name in ANSWER_LISTS:
-        affected = events_answered_by(before[name], tables[name].keys, gone)
-        shorter = affected.withColumn("rsvps", F.filter("rsvps", kept)).select(*before[name].columns).checkpoint()
-        tables[name].upsert(shorter)
-        changed[name] = new_rows(shorter, affected)
+        keys, answers = tables[name].keys, erased_answers(before[name], tables[name].keys, gone)
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        affected = before[name].join(answers, same, "left_semi")
+        tables[name].rewrite(affected, partial(shorten_lists, keys=keys, answers=answers))
+        changed[name] = new_rows(shorten_lists(affected, keys, answers), affected)
     for name in MEMBER_ROWS:
-        nothing = spark.createDataFrame([], before[name].schema)
-        tables[name].upsert(nothing, delete=rows_of(name, before[name], gone))
+        theirs = among(before[name], member_id(name), gone)
+        tables[name].rewrite(theirs, partial(_without, column=member_id(name), values=gone))
 
     def left(name: str, key: str, keys: DataFrame) -> DataFrame:
         return among(tables[name].read(), F.col(key), keys)
 
-    groups = rows_of("", before["int_user_memberships_with_groups"], gone).select("group_sk").distinct().checkpoint()
-    events = rows_of("", before["int_event_rsvps"], gone).select("event_sk").distinct().checkpoint()
+    joined, answered = (among(before[name], member_id(name), gone) for name in ("int_user_memberships_with_groups", "int_event_rsvps"))
+    groups, events = joined.select("group_sk").distinct().checkpoint(), answered.select("event_sk").distinct().checkpoint()
     memberships = left("int_user_memberships_with_groups", "group_sk", groups)
     counted = {
         "dim_groups": ("group_sk", groups, dims.dim_groups(memberships, settings)),
@@ -129,8 +142,8 @@ def erase_members(spark: SparkSession, tables: dict[str, KeyedTable], members: D
     }
     for name, (key, keys, rows) in counted.items():
         before[name] = tables[name].read()
-        former, rows = among(before[name], F.col(key), keys), rows.checkpoint()
-        tables[name].upsert(rows, delete=former)
+        former = among(before[name], F.col(key), keys)
+        tables[name].rewrite(former, lambda held: _without(held, F.col(key), keys).unionByName(rows))
         changed[name] = new_rows(rows, former)
 
     count = F.count(F.lit(1))

@@ -10,7 +10,7 @@ write leaves the previous version current. One writer per table is assumed.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,6 +206,19 @@ class KeyedTable:
         untouched = {part: pieces for part, pieces in kept.items() if part not in rewritten}
         return self._write(merge_rows(target, batch, self.keys), untouched, schema if same_columns else None)
 
+    def rewrite(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Commit a version in which the partitions that hold any of ``rows`` are replaced by ``change`` of what
+        they hold. Others stay as they are; without any rows there is no new version."""
+        schema, kept = self._describe(self.versions()[-1])
+        touched = _names(self._with_folder(rows))
+        if not touched:
+            return self._read(schema, kept)
+        folder = f"{self.partition[0]}=" if self.partition else ""
+        if not all(part.startswith(folder) for part in kept):  # partitioned in another way than it is to be
+            touched = set(kept)
+        held = self._read(schema, {part: pieces for part, pieces in kept.items() if part in touched})
+        return self._write(change(held), {part: pieces for part, pieces in kept.items() if part not in touched}, schema)
+
     def superseded(self) -> list[str]:
         """Folders under the table that its current version does not read. They stay for readers of
         earlier versions; whoever runs the table may delete them when there are none."""
