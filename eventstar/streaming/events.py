@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from ..plans import raw, staging
 from ..sources.schemas import EVENTS
+from ..sources.sinks import COMPRESSION
 
 MONTH = "event_start_month"
 BUCKET = "series_bucket"
@@ -67,7 +68,7 @@ class EventTableStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = with_partition(raw.raw_events(batch)).withColumn(BATCH, F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy(MONTH, BUCKET, BATCH).parquet(self.raw_path))
         # The touched partitions: at most one per calendar month and bucket, never the rows themselves.
         touched = [tuple(r) for r in rows.select(MONTH, BUCKET).distinct().collect()]
@@ -78,7 +79,8 @@ class EventTableStream:
                 | (F.col(MONTH).isNull() & F.col(BUCKET).isin([bucket for month, bucket in touched if month is None])))
             table = self._rows(staging.stg_events(affected.drop(MONTH, BUCKET, BATCH)))
             (table.hint("rebalance", MONTH, BUCKET).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, BUCKET).parquet(self.table_path))
+             .option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+             .partitionBy(MONTH, BUCKET).parquet(self.table_path))
         if self.stop_after is not None and batch_id >= self.stop_after:
             raise StopAfterBatch(f"stopped after micro-batch {batch_id}")
 

@@ -27,6 +27,17 @@ def test_number_duplicates(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, 1), ("a", 1, 2), ("a", 2, 3), ("b", 1, 1)]
 
 
+def test_busy_groups_are_numbered_like_small_ones(spark, monkeypatch):
+    rows = [("a", 1)] * 25 + [("a", 0)] * 3 + [("b", 5)] * 2 + [(None, 1)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    expected = sorted([("a", 0, i) for i in range(1, 4)] + [("a", 1, i) for i in range(4, 29)]
+                      + [("b", 5, 1), ("b", 5, 2), ("", 1, 1)])
+    for limit in (0, 2, 100):
+        monkeypatch.setattr(dedup, "BUSY_GROUP", limit)
+        out = dedup.number_duplicates(df, ["g"], [F.col("v").asc()])
+        assert sorted((r["g"] or "", r["v"], r["rn"]) for r in out.collect()) == expected
+
+
 def test_copies_beyond_one_block(spark, monkeypatch):
     monkeypatch.setattr(dedup, "COPY_BLOCK", 10)
     df = spark.createDataFrame([("a", 25, 4), ("b", 10, 1), ("c", 1, 7)], f"g string, {dedup.COPIES} long, first long")
