@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from builders import HOUR_MS, event, ms, rsvp, sources, user
 from eventstar.plans.model import Build
+from eventstar.plans.runner import table_drift
 from eventstar.sources.sinks import overwrite_table, set_aside, write_partitioned
 
 
@@ -34,3 +35,11 @@ def test_answers_get_their_keys_after_the_member_join(spark):
     assert not {c for c in build.member_answers.columns if c.endswith("_sk")}
     row, = build.int_event_rsvps.collect()
     assert (row.response, row.user_city, row.is_not_attending, row.event_sk) == ("no", "City", True, row.event_id)
+
+
+def test_drift_is_counted_after_one_shuffle_by_key(spark):
+    full = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), (None, 4)], "k string, v int")
+    loaded = spark.createDataFrame([("a", 1), ("b", 3), ("d", 1), (None, 4)], "k string, v int")
+    drift = table_drift("t", full, loaded, "k")
+    assert tuple(drift.first()) == ("t", 4, 4, 1, 1, 1)
+    assert drift._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
