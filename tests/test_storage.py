@@ -1,10 +1,14 @@
 """What tables take up: compression, and how wide answers are while they are shuffled."""
 
+import re
+
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from builders import HOUR_MS, event, ms, rsvp, sources, user
 from eventstar.plans.model import Build
 from eventstar.plans.runner import table_drift
+from eventstar.session import configure
 from eventstar.sources.sinks import overwrite_table, set_aside, write_partitioned
 
 
@@ -43,3 +47,13 @@ def test_drift_is_counted_after_one_shuffle_by_key(spark):
     drift = table_drift("t", full, loaded, "k")
     assert tuple(drift.first()) == ("t", 4, 4, 1, 1, 1)
     assert drift._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_shuffle_files_go_when_their_query_ends(spark, tmp_path):
+    def shuffled():
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+", manager.getAllFiles().mkString(" ")))
+    configure(spark)
+    before = shuffled()
+    overwrite_table(spark.range(100, numPartitions=3).groupBy((F.col("id") % 7).alias("k")).count(), str(tmp_path / "t"))
+    assert shuffled() <= before
