@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstar.llm import bpe, mixing, simhash, substrings, toxicity
-from eventstar.session import new_run_dir
+from eventstar.session import configure, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -60,6 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; the result is read from the shared folder."""
+    configure(spark)
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     folder = new_run_dir(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstar.llm import bpe, exact, language, mixing, quality, resampling, simhash, substrings, token_files, toxicity, vectors
-from eventstar.session import new_run_dir, shared_dir
+from eventstar.session import configure, new_run_dir, shared_dir
 
 MIX_WEIGHTS, MIX_MOST = (5, 2, 1), 3.0
 END_OF_TEXT = 2
@@ -76,6 +76,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is toxic, learnt from four fifths of the labelled ones."""
+    configure(spark)
     docs = _read(spark, source_dir, "documents")
     scored = toxicity.score_toxicity(docs, toxicity.fit(docs, _read(spark, source_dir, "labels")))
     return scored.select("doc_id", (~toxicity.in_training(F.col("doc_id"))).alias("held_out"), "score",

@@ -225,3 +225,20 @@ def test_learnt_operators_on_documents_kept_aside(spark, data_dir, docs, empty):
     assert (np.diff(quality.score(trees, worse)) <= 1e-12).all()  # more symbols never help
     for out in (language.predict_language(empty, model), toxicity.score_toxicity(empty, network), quality.judge_quality(empty, trees)):
         assert out.count() == 0
+
+
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts. Only one toxic document in fifty holds the second insult.
+    rows = [(i, ("zorple" if i % 100 == 1 else "blarg") + f" you word{i % 7}" if i % 2 else f"kind word{i % 7} you", "en")
+            for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    monkeypatch.setattr(toxicity, "EPOCHS", 1)
+    learnt = []
+    start = toxicity._start
+    monkeypatch.setattr(toxicity, "_start", lambda seen, total: learnt.append(total.sum()) or start(seen, total))
+    network = toxicity.fit(docs, labels)
+    usable = labels.filter(toxicity.in_training(F.col("doc_id")))
+    assert learnt[0] == usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0).count()
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.filter("doc_id < 200"), network).collect()}
+    assert all((score >= 0.5) == bool(i % 2) for i, score in scores.items())
