@@ -1,15 +1,17 @@
 """What tables take up: compression, and how wide answers are while they are shuffled."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from builders import HOUR_MS, event, ms, rsvp, sources, user
+from eventstar.functions.keys import pack_keys, unpack_keys
 from eventstar.plans.model import Build
-from eventstar.plans.runner import table_drift
+from eventstar.plans.runner import keyed_tables, table_drift
 from eventstar.session import configure
-from eventstar.sources.sinks import overwrite_table, set_aside, write_partitioned
+from eventstar.sources.sinks import overwrite_table, scratch_folder, set_aside, write_partitioned
 
 
 def _codecs(folder):
@@ -32,6 +34,32 @@ def test_set_aside_keeps_rows_and_schema(spark):
     assert set_aside(df.where("k = 7")).count() == 0
 
 
+def test_keys_are_shuffled_as_bytes_and_come_back_as_they_were(spark):
+    keys = ["00ff" * 8, "ABCD", "abc", "no hex", "", None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    packed = pack_keys(df, ["k"])
+    assert [r._k_bytes for r in packed.collect()] == [bytearray.fromhex("00ff" * 8), None, None, None, b"", None]
+    assert [r.k for r in unpack_keys(packed, ["k"]).collect()] == keys
+
+
+def test_keyed_answers_are_shuffled_without_what_follows_and_event_by_event(spark, tmp_path):
+    answers = [rsvp(n, ms("2020-01-09 12:00")) for n in range(40)]
+    rows = Build(sources(spark, events=[event(rsvps=answers)], users=[])).stg_event_rsvps
+    table = keyed_tables(spark, str(tmp_path), ["stg_event_rsvps"])["stg_event_rsvps"]
+    back = table.replace(rows)
+    assert back.dtypes == rows.dtypes and sorted(back.collect()) == sorted(rows.collect())
+    assert len([p for p in (tmp_path / "stg_event_rsvps" / "v000001").iterdir() if p.is_dir()]) == 1
+    assert {"event_id_clean", "user_event_key"} <= set(table.follow) and "event_id" in table.hashed
+
+
+def test_scratch_tables_go_with_their_folder(spark):
+    with scratch_folder(spark) as folder:
+        back = set_aside(spark.range(3), folder)
+        path = Path(folder.removeprefix("file:"))
+        assert back.count() == 3 and path.is_dir()
+    assert not path.exists()
+
+
 def test_answers_get_their_keys_after_the_member_join(spark):
     answered = ms("2020-01-09 12:00")
     build = Build(sources(spark, events=[event(rsvps=[rsvp(1, answered), rsvp(1, answered + HOUR_MS, "no")]), event(name="B", rsvps=[])],
