@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from builders import HOUR_MS, event, ms, rsvp, sources, user
 from eventstar.functions.keys import pack_keys, unpack_keys
 from eventstar.plans.model import Build
-from eventstar.plans.runner import keyed_tables, table_drift
+from eventstar.plans.runner import keyed_tables, storage_frame, table_drift
 from eventstar.session import configure
 from eventstar.sources.sinks import overwrite_table, scratch_folder, set_aside, write_partitioned
 
@@ -69,6 +69,19 @@ def test_answers_get_their_keys_after_the_member_join(spark):
     assert (row.response, row.user_city, row.is_not_attending, row.event_sk) == ("no", "City", True, row.event_id)
 
 
+def test_event_ids_are_shuffled_as_bytes_to_members_and_months(spark):
+    build = Build(sources(spark, events=[event(rsvps=[rsvp(1, ms("2020-01-09 12:00"))])], users=[user(1)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many members
+    try:
+        stored, _ = storage_frame("int_event_rsvps", build.int_event_rsvps, build)
+        plan = stored._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.index("RebalancePartitions"):]
+        assert "_event_id_bytes" in below[:below.index("Join")] and "_event_id_bytes" in below[below.index("Join"):]
+        assert [r.event_id for r in stored.collect()] == [r.event_id for r in build.stg_events.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_drift_is_counted_after_one_shuffle_by_key(spark):
     full = spark.createDataFrame([("a", 1), ("b", 2), ("c", None), (None, 4)], "k string, v int")
     loaded = spark.createDataFrame([("a", 1), ("b", 3), ("d", 1), (None, 4)], "k string, v int")
