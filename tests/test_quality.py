@@ -96,3 +96,13 @@ def test_delivery_gaps_come_from_file_times(spark):
     day = 86400
     assert sorted((r.source, r.deliveries, r.age_seconds, r.longest_gap_seconds, r.late_deliveries, r.status) for r in found.collect()) == [
         ("events", 4, 0, 11 * day, 2, "pass"), ("groups", 1, 40 * day, None, 0, "warn"), ("users", 0, None, None, 0, "warn")]
+
+
+def test_checks_in_turn_leave_no_shuffle_behind(spark):
+    table = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "k int, v string").repartition(3)
+    checks = [quality.Check("t", "k", "not_null"), quality.Check("t", "k", "unique"), quality.Check("t", "v", "unique"),
+              quality.Check("t", "k,v", "unique_combination"), quality.Check("t", "k", "relationships", "p", "k")]
+    tables = {"t": table, "p": spark.createDataFrame([(1,)], "k int")}
+    found = quality.run_checks_in_turn(tables.__getitem__, checks)
+    assert sorted(found.collect()) == sorted(quality.run_checks(tables.__getitem__, checks).collect())
+    assert "Exchange" not in found._jdf.queryExecution().toString()
