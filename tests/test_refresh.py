@@ -24,6 +24,7 @@ def test_updated_marts_equal_a_full_build(spark, data_dir, folder, load_from):
         full = after.dataset(name)
         message = diff_rows(spark_rows(table.read().select(*full.columns)), spark_rows(full))
         assert not message, (name, message)
+        assert not table.superseded(), name  # the run built the marts itself, so nobody reads what it replaced
         keys = [full.columns.index(k) for k in refresh.MART_KEYS[name]]
         old, new = ({tuple(r[k] for k in keys): r for r in spark_rows(df)} for df in (before.dataset(name), full))
         for key in old.keys() | new.keys():
