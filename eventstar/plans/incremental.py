incremental_int_event_rsvps: go through the event history once

Symptom: Bringing the answer table up to date read the sources dozens of times: 2,538,750 rows for tables of 86,000.
Evidence: Each of four stored tables numbered all events anew, every plan ran the lookups of the first and last load again wherever it named them, and the last run shuffled the whole history twice to find events that came again.
Fix: Events are numbered once and set aside for the four tables, and both load times are looked up once. The last run writes the identities of new events first, so Spark can send them to the history when they are few; when they are many it shuffles both as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1751 -> 1256 s, shuffle 20.31 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 7.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7518 -> 4460 s, shuffle 125.73 -> 55.49 GB, spill 0.66 -> 0.64 GB, read 79.80 -> 43.84 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1855 -> 1242 s, shuffle 20.80 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 7.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 587 -> 436 MB.

@@ -90,16 +90,19 @@ def loaded_events(events_raw: DataFrame, first: Column) -> DataFrame:
             .select(*staging.STG_EVENT_COLUMNS, F.col("ingested_at").alias(LOADED_AT)))
 
 
-def incremental_stg_events(events_raw: DataFrame, first: Column | None = None) -> DataFrame:
+def incremental_stg_events(events_raw: DataFrame, first: Column | None = None, loaded: DataFrame | None = None) -> DataFrame:
+    """The event table. Here and below, ``loaded`` are the ``loaded_events`` of the same run 1 for callers that have
+    them already: numbering events is the dearest step of every table built from them."""
     first = first if first is not None else first_load(events_raw)
-    return loaded_events(events_raw, first).drop(LOADED_AT)
+    events = loaded if loaded is not None else loaded_events(events_raw, first)
+    return events.drop(LOADED_AT)
 
 
-def incremental_stg_event_rsvps(events_raw: DataFrame, first: Column | None = None) -> DataFrame:
+def incremental_stg_event_rsvps(events_raw: DataFrame, first: Column | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """The RSVP table follows the event table: each run flattens the events it newly loaded
     (their ids are new, so no stored key is ever matched)."""
     first = first if first is not None else first_load(events_raw)
-    return staging.stg_event_rsvps(loaded_events(events_raw, first))
+    return staging.stg_event_rsvps(loaded if loaded is not None else loaded_events(events_raw, first))
 
 
 # --------------------------------------------------------------------------- groups
@@ -183,17 +186,18 @@ def incremental_stg_memberships(users_raw: DataFrame, first: Column | None = Non
 
 # --------------------------------------------------------------------------- enriched tables
 def incremental_int_events_with_venues(events_raw: DataFrame, venues_raw: DataFrame,
-                                       first: Column | None = None, keep_answers: bool = False) -> DataFrame:
+                                       first: Column | None = None, keep_answers: bool = False,
+                                       loaded: DataFrame | None = None) -> DataFrame:
     """Each loaded event with the venue version current at its load; later venue edits
     do not reach it. Same rows as the event table (both use a creation-time mark)."""
     first = first if first is not None else first_load(events_raw, venues_raw)
-    events = loaded_events(events_raw, first)
+    events = loaded if loaded is not None else loaded_events(events_raw, first)
     joined = as_of(events, "venue_id", LOADED_AT, venue_versions(venues_raw), "v_venue_id")
     return enriched.project_events_with_venues(joined, keep_answers, extra=(LOADED_AT,) if keep_answers else ())
 
 
 def incremental_int_event_rsvps(events_raw: DataFrame, venues_raw: DataFrame, users_raw: DataFrame,
-                                first: Column | None = None) -> DataFrame:
+                                first: Column | None = None, loaded: DataFrame | None = None) -> DataFrame:
     """Latest answers of loaded events, loaded with an answer-time mark.
 
     An answer of an event loaded in run 1 always counts; an answer of an event loaded
@@ -202,7 +206,7 @@ def incremental_int_event_rsvps(events_raw: DataFrame, venues_raw: DataFrame, us
     the latest per event and user and take the event and member attributes current at that load.
     """
     first = first if first is not None else first_answered_load(events_raw)
-    events = loaded_events(events_raw, first)
+    events = loaded if loaded is not None else loaded_events(events_raw, first)
     seconds = F.transform("rsvps", lambda r: (r["when"] / 1000).cast("long"))
     per_event = events.select(LOADED_AT, F.array_max(seconds).alias("_max_second"))
     prior = max_before_each_load(per_event, LOADED_AT, "_max_second", "prior_second")

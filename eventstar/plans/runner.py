@@ -150,19 +150,30 @@ def first_run(name: str, sources: Sources) -> Column:
     return incremental.first_load(s.events, s.groups, s.users, s.venues)
 
 
-def replayed_tables(sources: Sources, settings: Settings | None, names: list[str], first: Column) -> dict[str, DataFrame]:
+# Keyed tables that are built from the numbered events of the replayed runs.
+FROM_LOADED_EVENTS = {"stg_events", "stg_event_rsvps", "int_events_with_venues", "int_event_rsvps"}
+
+
+def replayed_tables(sources: Sources, settings: Settings | None, names: list[str], first: Column,
+                    folder: str | None = None) -> dict[str, DataFrame]:
     """Keyed tables after every run over the sources' loads from ``first`` on (one shared schedule;
-    pass empty frames for sources the schedule does not read)."""
+    pass empty frames for sources the schedule does not read).
+
+    With a ``scratch_folder`` as ``folder``, events that several of the tables need are numbered once and
+    read from there."""
     s = sources
+    loaded = None
+    if folder and len(FROM_LOADED_EVENTS & set(names)) > 1:
+        loaded = set_aside(incremental.loaded_events(s.events, first), folder)
     make = {
-        "stg_events": lambda: incremental.incremental_stg_events(s.events, first),
-        "stg_event_rsvps": lambda: incremental.incremental_stg_event_rsvps(s.events, first),
+        "stg_events": lambda: incremental.incremental_stg_events(s.events, first, loaded),
+        "stg_event_rsvps": lambda: incremental.incremental_stg_event_rsvps(s.events, first, loaded),
         "stg_groups": lambda: incremental.incremental_stg_groups(s.groups, first),
         "stg_users": lambda: incremental.upsert_stg_users(s.users),
         "stg_memberships": lambda: incremental.incremental_stg_memberships(s.users, first),
         "stg_venues": lambda: incremental.upsert_stg_venues(s.venues),
-        "int_events_with_venues": lambda: incremental.incremental_int_events_with_venues(s.events, s.venues, first),
-        "int_event_rsvps": lambda: incremental.incremental_int_event_rsvps(s.events, s.venues, s.users, first),
+        "int_events_with_venues": lambda: incremental.incremental_int_events_with_venues(s.events, s.venues, first, loaded=loaded),
+        "int_event_rsvps": lambda: incremental.incremental_int_event_rsvps(s.events, s.venues, s.users, first, loaded),
         "int_user_memberships_with_groups": lambda: incremental.incremental_int_user_memberships(
             s.users, s.groups, first, settings),
     }
@@ -231,14 +242,16 @@ def incremental_table(spark: SparkSession, sources: Sources, root: str, name: st
     loads = reduce(DataFrame.unionByName, [x.select("ingested_at") for x in (s.events, s.groups, s.users, s.venues)])
     needed = NEEDS[name]
     tables = keyed_tables(spark, root, needed, settings)
-    first = first_run(name, s)
-    if loads.where(F.col("ingested_at") > first).isEmpty():
+    # Looked up once: as subqueries they would scan the sources again in every plan below, wherever it names them.
+    times = spark.range(1).select(F.unix_micros(first_run(name, s)), F.unix_micros(loads.agg(F.max("ingested_at")).scalar())).first()
+    first, last = (F.timestamp_micros(F.lit(t).cast("long")) for t in times)
+    if None in times or times[0] == times[1]:  # no load after run 1
         return tables[name].replace(replayed_tables(s, settings, [name], first)[name])
-    last = loads.agg(F.max("ingested_at")).scalar()
     before = Sources(*(x.where(F.col("ingested_at") < last) for x in (s.events, s.groups, s.users, s.venues)))
-    previous = replayed_tables(before, settings, needed, first)
-    for n in needed:
-        tables[n].replace(previous[n])
+    with scratch_folder(spark) as scratch:
+        previous = replayed_tables(before, settings, needed, first, scratch)
+        for n in needed:
+            tables[n].replace(previous[n])
     return apply_run(spark, tables, s, settings)[name]
 
 
@@ -261,11 +274,12 @@ def apply_run(spark: SparkSession, tables: dict[str, KeyedTable], seen: Sources,
                     merged[name] = rows.count()
                 new[name] = tables[name].upsert(rows, **kw)
 
-    def new_events() -> DataFrame:
+    def new_events(scratch: str) -> DataFrame:
         stored = tables["stg_events"].read()
-        return after_watermark(staging.stg_events(staging.with_newer_occurrences(b.raw_events, stored)), stored, "event_created_at")
+        return after_watermark(staging.stg_events(staging.with_newer_occurrences(b.raw_events, stored, scratch)), stored, "event_created_at")
 
-    upsert("stg_events", new_events)
+    with scratch_folder(spark) as scratch:
+        upsert("stg_events", lambda: new_events(scratch))
     upsert("stg_event_rsvps", lambda: staging.stg_event_rsvps(
         after_watermark_floored(new["stg_events"], tables["stg_event_rsvps"].read(), "event_created_at")),
         reject_duplicate_matches=True)

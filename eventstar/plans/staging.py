@@ -11,6 +11,7 @@ from ..functions.text import clean_description
 from ..operators.dedup import ascending_nulls_first, latest_delivery, number_duplicates
 from ..operators.nearest import nearest_date_match
 from ..operators.watermark import after_watermark
+from ..sources.sinks import set_aside
 
 # The four fields that identify an event occurrence, and the text standing for each when NULL.
 EVENT_IDENTITY = [
@@ -54,13 +55,17 @@ def stg_events(raw: DataFrame) -> DataFrame:
     return identify_events(number_duplicates(raw, identity_keys(), order)).select(*STG_EVENT_COLUMNS)
 
 
-def with_newer_occurrences(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def with_newer_occurrences(raw: DataFrame, stored: DataFrame, folder: str | None = None) -> DataFrame:
     """The raw rows that have a row newer than all of ``stored`` among those they are numbered with.
 
     Numbering them gives the newer rows the ids they would get among all rows, so a small load
-    does not number the whole history again."""
+    does not number the whole history again. With a ``scratch_folder`` as ``folder`` the identities of
+    the newer rows are written there first: Spark then knows whether they are few enough to be sent to
+    the history, which otherwise is shuffled to meet them."""
     identity = F.xxhash64(*identity_keys()).alias("_identity")
     newer = after_watermark(raw, stored, "event_created_at").select(identity).distinct()
+    if folder:
+        newer = set_aside(newer, folder)
     return raw.select("*", identity).join(newer, "_identity", "left_semi").drop("_identity")
 
 
