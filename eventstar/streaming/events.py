@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -68,10 +68,12 @@ class EventTableStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = with_partition(raw.raw_events(batch)).withColumn(BATCH, F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+        # The touched partitions are gathered while the rows are written: at most one per calendar month and bucket.
+        seen = Observation()
+        (rows.observe(seen, F.collect_set(F.struct(MONTH, BUCKET)).alias("touched"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy(MONTH, BUCKET, BATCH).parquet(self.raw_path))
-        # The touched partitions: at most one per calendar month and bucket, never the rows themselves.
-        touched = [tuple(r) for r in rows.select(MONTH, BUCKET).distinct().collect()]
+        touched = [tuple(r) for r in seen.get["touched"]]
         if touched:
             received = self.spark.read.schema(rows.schema).parquet(self.raw_path)
             affected = received.where(

@@ -53,3 +53,20 @@ def test_events_without_a_start_rewrite_only_their_own_bucket(spark):
     after = stream.table()
     assert len(before - set(after.inputFiles())) == 1
     assert not diff_rows(spark_rows(after), spark_rows(Build(sources(spark, events=first + first[:1])).stg_events))
+
+
+def test_a_batch_is_read_once(spark):
+    rows = [event(), event(), event(name=None, description=None)[:4] + (None,) + event()[5:], event(time=ms("2020-03-01"))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    s = sources(spark, events=rows)
+    stream = EventTableStream(spark, tempfile.mkdtemp(prefix="eventstar-stream-"))
+    stream.apply_batch(s.events.mapInArrow(counted, s.events.schema), 0)
+    assert read.value == len(rows)
+    stream.apply_batch(s.events.limit(0), 1)
+    assert not diff_rows(spark_rows(stream.table()), spark_rows(Build(s).stg_events))
