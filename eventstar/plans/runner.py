@@ -59,12 +59,13 @@ def storage_frame(name: str, df: DataFrame, build: Build | None = None) -> tuple
 
 
 def write_table(spark: SparkSession, name: str, df: DataFrame, path: str, build: Build | None = None,
-                measure: Measure | None = None, measured: dict[str, dict] | None = None) -> DataFrame:
+                measure: Measure | None = None, measured: dict[str, dict] | None = None, by_month: bool = True) -> DataFrame:
     """Write one model and return it read back, without storage-only columns.
 
     The aggregates that ``measure`` gives for it are taken while the rows are written, without another
-    scan, and put into ``measured`` under its name."""
-    stored, parts = storage_frame(name, df, build)
+    scan, and put into ``measured`` under its name. Without ``by_month`` event tables are stored as their rows
+    come, which saves a shuffle of each: for tables that are only read whole."""
+    stored, parts = storage_frame(name, df, build) if by_month else (df, [])
     wanted = measure(name, df) if measure else []
     if wanted:
         observation = Observation()
@@ -95,17 +96,18 @@ def full_refresh(spark: SparkSession, sources: Sources, root: str, settings: Set
 
 
 def store_dataset(spark: SparkSession, name: str, build: Build, root: str, measure: Measure | None = None,
-                  measured: dict[str, dict] | None = None) -> DataFrame:
+                  measured: dict[str, dict] | None = None, by_month: bool = True) -> DataFrame:
     """Write one model of ``build`` under ``root``; models built from it then read the stored table.
+    ``measure``, ``measured`` and ``by_month`` as in ``write_table``.
 
     Enriched events are stored with each member's latest answer beside them (column ``answers``),
     so that the three answer models pick those once."""
     if name == "int_events_with_venues":
         build.__dict__["events_with_answers"] = write_table(spark, name, build.events_with_answers, f"{root}/{name}", build,
-                                                            measure, measured)
+                                                            measure, measured, by_month)
         stored = build.events_with_answers.drop("answers")
     else:
-        stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build, measure, measured)
+        stored = write_table(spark, name, build.dataset(name), f"{root}/{name}", build, measure, measured, by_month)
     build.__dict__[name] = stored
     return stored
 
@@ -115,14 +117,14 @@ SHARED_TABLES = {"stg_events", "int_events_with_venues", "int_user_memberships_w
 
 
 def stored_build(spark: SparkSession, sources: Sources, root: str, names: set[str], settings: Settings | None = None,
-                 measure: Measure | None = None, measured: dict[str, dict] | None = None) -> Build:
+                 measure: Measure | None = None, measured: dict[str, dict] | None = None, by_month: bool = True) -> Build:
     """A build in which the tables ``names``, and those that most others are built from, are stored under ``root``.
 
-    ``measure`` and ``measured`` as in ``write_table``."""
+    ``measure``, ``measured`` and ``by_month`` as in ``write_table``."""
     build = Build(sources, settings)
     for name in (*STAGING_TABLES, *ENRICHED_TABLES, *MART_TABLES):
         if name in names | SHARED_TABLES:
-            store_dataset(spark, name, build, root, measure, measured)
+            store_dataset(spark, name, build, root, measure, measured, by_month)
     return build
 
 
